@@ -21,6 +21,8 @@ def table(spark, name: str, rows: list[dict]):
         for col, typ in s.columns:
             if col in r:
                 row[col] = r[col]
+            elif col in s.domains:
+                row[col] = s.domains[col][0]
             elif typ.simpleString() == "timestamp_ntz":
                 row[col] = T0
             elif typ.simpleString() == "boolean":
