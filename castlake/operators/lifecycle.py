@@ -80,7 +80,7 @@ def deactivate_stale_subscriptions(t: Tables, as_of: DateLike = None, months: in
 
     Rows with a null date keep their status; every other column is unchanged.
     """
-    subs = t["subscriptions"].dropDuplicates(["subscription_id"])
+    subs = t["subscriptions"].distinct()
     stale = F.col("subscription_date") < months_before(as_of, months)
     return subs.withColumn(
         "subscription_status",

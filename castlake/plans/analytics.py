@@ -8,7 +8,8 @@ Scale notes that apply throughout:
 * messages and subscriptions may carry exact repeated rows. Counts are over
   distinct ids. Because rows sharing an id are identical, an id belongs to
   exactly one chat/channel/user, so a per-parent distinct count can be
-  summed over parents without double counting.
+  summed over parents without double counting, and ``distinct()`` on the
+  needed columns keeps one copy per id through a hash aggregate (no sort).
 * Hot parents (one chat or channel can hold a large share of all rows) are
   never joined row by row: children are first reduced to one row per parent
   with a distinct count, which Spark plans as an aggregate over
@@ -67,7 +68,7 @@ def user_subscriptions(t: Tables, username: str) -> DataFrame:
         t["subscriptions"]
         .select("subscription_id", "user_id", "channel_id", "subscription_date")
         .join(named, "user_id")
-        .dropDuplicates(["subscription_id"])
+        .distinct()
     )
     channels = t["channels"].select("channel_id", "channel_name")
     return subs.join(channels, "channel_id").select("username", "channel_name", "subscription_date")
@@ -79,7 +80,7 @@ def chat_history(t: Tables, chat_id: int) -> DataFrame:
         t["messages"]
         .where(F.col("chat_id") == chat_id)
         .select("message_id", "user_id", "message_text", "timestamp")
-        .dropDuplicates(["message_id"])
+        .distinct()
     )
     authors = t["users"].select("user_id", "username")
     return (
@@ -143,10 +144,10 @@ def chat_avg_message_length(t: Tables) -> DataFrame:
     """Mean text length in characters per chat, over distinct messages; null texts skipped."""
     return (
         t["messages"]
-        .select("message_id", "chat_id", "message_text")
-        .dropDuplicates(["message_id"])
+        .select("message_id", "chat_id", F.length("message_text").alias("n_chars"))
+        .distinct()
         .groupBy("chat_id")
-        .agg(F.avg(F.length("message_text")).alias("avg_message_length"))
+        .agg(F.avg("n_chars").alias("avg_message_length"))
     )
 
 
@@ -201,7 +202,7 @@ def stale_subscriptions(t: Tables, as_of: DateLike = None, months: int = 6) -> D
     return (
         t["subscriptions"]
         .where(F.col("subscription_date") < months_before(as_of, months))
-        .dropDuplicates(["subscription_id"])
+        .distinct()
     )
 
 
@@ -210,7 +211,7 @@ def old_messages(t: Tables, as_of: DateLike = None, months: int = 6) -> DataFram
     return (
         t["messages"]
         .where(F.col("timestamp") < months_before(as_of, months))
-        .dropDuplicates(["message_id"])
+        .distinct()
     )
 
 

@@ -168,7 +168,7 @@ def channel_subscription_breakdown(t: Tables) -> DataFrame:
         known = known | F.coalesce(cond, F.lit(False))
     subs = t["subscriptions"].select(
         "subscription_id", "channel_id", "subscription_status", "subscription_level"
-    ).dropDuplicates(["subscription_id"])
+    ).distinct()
     return subs.groupBy("channel_id").agg(
         *[F.count(F.when(cond, 1)).alias(name) for name, cond in cells.items()],
         F.count(F.when(~known, 1)).alias("other_values"),
