@@ -154,41 +154,60 @@ def number_messages(messages: DataFrame, start=1) -> DataFrame:
     return numbered.select("new_id", *MESSAGES.column_names)
 
 
+def append_with_new_ids(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    batch: DataFrame,
+    order: list,
+    parents: Tables,
+) -> DataFrame:
+    """Append ``batch`` to ``<root>/<name>.parquet`` with new consecutive ids; returns the numbered batch.
+
+    The batch gets the table's declared defaults for omitted columns, then
+    new ids continue after the table's current maximum (1 for an empty
+    table) in ``order``. Before anything is written the batch is checked
+    against the table's rules: row rules, ids unique across table and batch,
+    and references to the tables in ``parents`` (references to tables not
+    given are not checked). If any rule is broken nothing is written; the
+    numbered batch is returned either way. Writing adds new files and never
+    rewrites existing ones.
+    """
+    s = SPECS[name]
+    (key,) = s.key
+    current = scan_table(spark, root, name)
+    start = F.coalesce(current.agg(F.max(key)).scalar(), F.lit(0)) + F.lit(1)
+    incoming = batch.drop(key)
+    for column, value in s.defaults.items():
+        if column not in incoming.columns:
+            incoming = incoming.withColumn(column, F.lit(value))
+    numbered = assign_ids(incoming, order, key, start=start).select(
+        [F.col(c).cast(t).alias(c) for c, t in s.columns]
+    )
+    combined = current.join(numbered.select(key), key, "left_semi").unionByName(numbered)
+    checks = [integrity.check_row_rules(numbered, s), integrity.check_primary_key(combined, s)]
+    for column, (parent, parent_column) in s.references.items():
+        if parent in parents:
+            checks.append(integrity.check_reference(numbered, s, column, parents[parent], parent_column))
+    if reduce(DataFrame.unionByName, checks).isEmpty():
+        append_rows(numbered, root, name)
+    return numbered
+
+
 def append_messages(spark: SparkSession, root: str, batch: DataFrame, parents: Tables) -> DataFrame:
-    """Append ``batch`` to ``<root>/messages.parquet`` with new consecutive ids; returns the numbered batch.
-
-    New ids continue after the table's current maximum (1 for an empty
-    table), in order of time (nulls last), chat, author and text (nulls
-    last). The batch is checked first against the messages rules: not-null
-    columns, ids unique across table and batch, and references to
-    ``parents["chats"]`` and ``parents["users"]``. If any rule is broken
-    nothing is written; the numbered batch is returned either way. Writing
-    adds new files and never rewrites existing ones.
+    """Append a batch of messages with ids after the current maximum.
+
+    Ids follow time (nulls last), chat, author and text (nulls last); the
+    batch is checked against the messages rules and its references to
+    ``parents["chats"]`` and ``parents["users"]`` before anything is written.
     """
-    current = scan_table(spark, root, "messages")
-    start = F.coalesce(current.agg(F.max("message_id")).scalar(), F.lit(0)) + F.lit(1)
     order = [
         F.col("timestamp").asc_nulls_last(),
         F.col("chat_id").asc(),
         F.col("user_id").asc(),
         F.col("message_text").asc_nulls_last(),
     ]
-    numbered = assign_ids(batch.drop("message_id"), order, "message_id", start=start).select(
-        *MESSAGES.column_names
-    )
-    combined = current.join(numbered.select("message_id"), "message_id", "left_semi").unionByName(numbered)
-    findings = reduce(
-        DataFrame.unionByName,
-        [
-            integrity.check_row_rules(numbered, MESSAGES),
-            integrity.check_primary_key(combined, MESSAGES),
-            integrity.check_reference(numbered, MESSAGES, "chat_id", parents["chats"], "chat_id"),
-            integrity.check_reference(numbered, MESSAGES, "user_id", parents["users"], "user_id"),
-        ],
-    )
-    if findings.isEmpty():
-        append_rows(numbered, root, "messages")
-    return numbered
+    return append_with_new_ids(spark, root, "messages", batch, order, parents)
 
 
 def merge_stream_games(spark: SparkSession, target: DataFrame, incoming: DataFrame, out: str) -> DataFrame:

@@ -48,6 +48,15 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     return path
 
 
+def replace_table(df: DataFrame, root: str, name: str) -> str:
+    """Drop the table if present and write it again with its declared schema.
+
+    Spark cannot overwrite files it is still reading, so ``df`` must not be
+    read from the same table; write derived tables to a new folder instead.
+    """
+    return write_table(df, root, name, mode="overwrite")
+
+
 def append_rows(df: DataFrame, root: str, name: str) -> str:
     """Add rows to a table as new files; existing files are not rewritten."""
     return write_table(df, root, name, mode="append")

@@ -94,3 +94,12 @@ def test_generate_dataset_publishes_valid_tables(spark, scratch):
     t = read_tables(spark, f"{scratch}/gen")
     from castlake.operators.integrity import validate
     assert validate(t).count() == 0
+
+
+def test_append_with_new_ids_applies_defaults_to_other_tables(spark, scratch):
+    t = platform(spark)
+    write_table(t["streams"], scratch, "streams")
+    batch = t["streams"].drop("viewers").where("stream_id <= 2")
+    numbered = jobs.append_with_new_ids(spark, scratch, "streams", batch, ["stream_title"], t)
+    assert sorted((r.stream_id, r.viewers) for r in numbered.collect()) == [(5, 0), (6, 0)]
+    assert scan_table(spark, scratch, "streams").count() == 6
