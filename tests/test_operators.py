@@ -131,3 +131,12 @@ def test_deactivate_stale_subscriptions(spark):
     subs = subs.unionByName(subs.where(F.col("subscription_id") == 1))
     got = {r.subscription_id: r.subscription_status for r in deactivate_stale_subscriptions({"subscriptions": subs}, "2024-08-31").collect()}
     assert got == {1: "Inactive", 2: "Inactive", 3: "Active", 4: "Inactive", 9: "odd"}
+
+
+def test_large_samples_rank_all_rows(spark, monkeypatch):
+    from castlake.operators import sampling
+    df = spark.range(1, 301).withColumnRenamed("id", "stream_id")
+    small = sorted(r.stream_id for r in sampling.sample_exact(df, 50, 4, "stream_id").collect())
+    monkeypatch.setattr(sampling, "TOP_K_SAMPLE_LIMIT", 10)
+    large = sorted(r.stream_id for r in sampling.sample_exact(df, 50, 4, "stream_id").collect())
+    assert small == large and len(large) == 50
