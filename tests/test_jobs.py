@@ -103,3 +103,10 @@ def test_append_with_new_ids_applies_defaults_to_other_tables(spark, scratch):
     numbered = jobs.append_with_new_ids(spark, scratch, "streams", batch, ["stream_title"], t)
     assert sorted((r.stream_id, r.viewers) for r in numbered.collect()) == [(5, 0), (6, 0)]
     assert scan_table(spark, scratch, "streams").count() == 6
+
+
+def test_command_line_lists_every_query_family():
+    from castlake.__main__ import runnable
+    names = runnable()
+    for name in ("top_channels", "validate_tables", "dump_tables", "gen_subscriptions", "stream_dedupe_messages"):
+        assert name in names
