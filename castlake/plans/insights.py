@@ -144,6 +144,29 @@ def repeat_subscription_pairs(t: Tables) -> DataFrame:
     )
 
 
+def monthly_channel_growth(t: Tables) -> DataFrame:
+    """Per referenced channel id and calendar month: new subscriptions and the running total.
+
+    Subscriptions without a date are left out. The running total is a window
+    per channel over the monthly counts, so a window group holds at most one
+    row per month however many subscriptions the channel has.
+    """
+    monthly = (
+        t["subscriptions"]
+        .where(F.col("subscription_date").isNotNull())
+        .select("channel_id", F.trunc("subscription_date", "month").alias("month"), "subscription_id")
+        .groupBy("channel_id", "month")
+        .agg(F.count_distinct("subscription_id").alias("new_subscriptions"))
+    )
+    upto = Window.partitionBy("channel_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select(
+        "channel_id",
+        "month",
+        "new_subscriptions",
+        F.sum("new_subscriptions").over(upto).cast("bigint").alias("total_subscriptions"),
+    )
+
+
 def namesake_usernames(t: Tables) -> DataFrame:
     """Display names held by two or more users; such names make lookups ambiguous."""
     return (

@@ -151,6 +151,10 @@ def repeat_subscription_pairs(spark: SparkSession, root: str) -> DataFrame:
     return insights.repeat_subscription_pairs(_t(spark, root, "subscriptions"))
 
 
+def monthly_channel_growth(spark: SparkSession, root: str) -> DataFrame:
+    return insights.monthly_channel_growth(_t(spark, root, "subscriptions"))
+
+
 def namesake_usernames(spark: SparkSession, root: str) -> DataFrame:
     return insights.namesake_usernames(_t(spark, root, "users"))
 

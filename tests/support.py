@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -26,6 +27,9 @@ def _value(v):
         return round(v, 9)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        # pandas reads SQL dates as midnight timestamps
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
