@@ -15,12 +15,11 @@ reads parents), with the standard seed and reporting date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castlake.operators import integrity
 from castlake.plans import generate_sampled as G
 from castlake.plans import generate_sequential as S
-from castlake.plans.jobs import _row_counts
+from castlake.plans.jobs import row_counts
 from castlake.schema import TABLE_ORDER
 from castlake.sources import storage
 from castlake.sources.tables import conform, scan_table, write_tables_atomically
@@ -113,7 +112,7 @@ def generate_dataset(
     tables = build(spark, scale, seed, as_of)
     integrity.assert_valid(tables)
     write_tables_atomically(spark, tables, target)
-    return _row_counts(spark, target, TABLE_ORDER)
+    return row_counts(spark, target, TABLE_ORDER)
 
 
 def _rows(spark: SparkSession, root: str, name: str) -> int:

@@ -40,7 +40,7 @@ from castlake.sources.tables import (
 )
 
 
-def _row_counts(spark: SparkSession, root: str, names, label: str = "table_name") -> DataFrame:
+def row_counts(spark: SparkSession, root: str, names, label: str = "table_name") -> DataFrame:
     """One row per table: its name and the row count read back from ``root``."""
     parts = [
         spark.read.parquet(table_path(root, n)).agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -70,7 +70,7 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
 def dump_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy all eight tables as they are into ``target``; returns row counts read back from the copy."""
     write_tables_atomically(spark, read_tables(spark, source), target)
-    return _row_counts(spark, target, TABLE_ORDER)
+    return row_counts(spark, target, TABLE_ORDER)
 
 
 def recreate_empty_tables(spark: SparkSession, target: str) -> DataFrame:
@@ -143,7 +143,7 @@ def analytics_report_suite(
     if storage.exists(spark, target):
         storage.rename(spark, target, storage.fresh_dir(target.rstrip("/") + ".replaced", "run"))
     storage.rename(spark, staging, target)
-    return _row_counts(spark, target, ANALYTICS_SUITE, label="query_name")
+    return row_counts(spark, target, ANALYTICS_SUITE, label="query_name")
 
 
 def number_messages(messages: DataFrame, start=1) -> DataFrame:

@@ -60,10 +60,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise FileExistsError(dst)
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created itself in the same run."""
-    fs, p = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.schema import TABLE_ORDER, Tables, spec
+from castlake.schema import TABLE_ORDER, spec
 from castlake.sources import storage
 
 

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from castlake.operators.defaults import apply_defaults

@@ -5,7 +5,6 @@ Arrivals are small made-up message files written by the test, in order.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from castlake.schema import SPECS
 from castlake.streaming import live_counts as L
