@@ -66,11 +66,12 @@ def timestamp_this_year(seed: int, tag: str, as_of, *keys) -> Column:
     start = dt.datetime(end.year, 1, 1)
     span_us = (end - start) // dt.timedelta(microseconds=1)
     offset = F.pmod(h(seed, tag, *keys), F.lit(span_us + 1))
-    return F.timestamp_add("MICROSECOND", offset, F.lit(start).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", offset, ts_literal(start))
 
 
 def ts_literal(value) -> Column:
-    return F.lit(as_timestamp(value)).cast("timestamp_ntz")
+    """A zone-free timestamp literal; built from text so the session time zone never shifts it."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def capitalised(text: Column) -> Column:

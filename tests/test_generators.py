@@ -135,3 +135,21 @@ def test_output_does_not_depend_on_partitioning(spark):
     b = build()
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_generated_times_ignore_the_session_time_zone(spark):
+    def build():
+        users = G.gen_users(spark, 50, seed=6, as_of=AS_OF)
+        return sorted_rows(users.select("user_id", "registration_date")) + sorted_rows(
+            S.seq_users(spark, 50, seed=6, as_of=AS_OF).select("user_id", "registration_date")
+        )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = build()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        b = build()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert a == b
+    assert max(r[1] for r in a) <= dt.datetime.fromisoformat(AS_OF)
