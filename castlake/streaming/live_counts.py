@@ -138,6 +138,9 @@ def _run_counts(spark: SparkSession, counts: DataFrame, keys: list[str], values:
     work = storage.fresh_dir(storage.shared_dir(spark), name)
     query = publish_updates(counts, f"{work}/published", f"{work}/checkpoint")
     query.awaitTermination()
+    if not storage.exists(spark, f"{work}/published"):
+        # Nothing arrived, so no batch was published.
+        return spark.createDataFrame([], counts.select(*keys, *values).schema)
     return read_published(spark, f"{work}/published", keys, values)
 
 
@@ -174,4 +177,6 @@ def run_dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
         read_stream(spark, stream_source(root, "messages"), "messages"), f"{work}/clean", f"{work}/checkpoint"
     )
     query.awaitTermination()
+    if not storage.exists(spark, f"{work}/clean"):
+        return spark.createDataFrame([], spec("messages").schema)
     return spark.read.schema(spec("messages").schema).parquet(f"{work}/clean")

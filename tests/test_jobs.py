@@ -110,3 +110,13 @@ def test_command_line_lists_every_query_family():
     names = runnable()
     for name in ("top_channels", "validate_tables", "dump_tables", "gen_subscriptions", "stream_dedupe_messages"):
         assert name in names
+
+
+def test_every_report_job_and_stream_runs_on_empty_tables(spark, scratch):
+    from castlake.__main__ import runnable
+    jobs.recreate_empty_tables(spark, scratch)
+    skip = ("seq_", "gen_", "generate_")  # generators need parent rows to draw from
+    for name, run in sorted(runnable().items()):
+        if name.startswith(skip):
+            continue
+        assert run(spark, scratch).count() >= 0, name
