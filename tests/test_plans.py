@@ -40,3 +40,11 @@ def test_channel_overview_counts_before_joining(spark, root):
 def test_scans_read_only_needed_columns(spark, root):
     text = plan(reports.channel_subscriber_counts(spark, root))
     assert "ReadSchema: struct<subscription_id:bigint,channel_id:bigint>" in text
+
+
+def test_hot_parents_are_counted_before_any_shuffle_by_parent(spark, root):
+    import re
+    text = plan(reports.channel_message_counts(spark, root))
+    assert re.search(r"hashpartitioning\(chat_id#\d+L, message_id#\d+L", text)
+    text = plan(reports.top_channels(spark, root))
+    assert re.search(r"hashpartitioning\(channel_id#\d+L, subscription_id#\d+L", text)
