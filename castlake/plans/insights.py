@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from castlake.operators.joins import broadcast_if_small
 from castlake.plans.analytics import messages_per_chat
 from castlake.schema import Tables
 
@@ -100,9 +101,10 @@ def user_activity_summary(t: Tables) -> DataFrame:
 def genre_popularity(t: Tables) -> DataFrame:
     """Per genre as stored: catalogue size, games played, links and distinct broadcasts.
 
-    The games catalogue is fixed-size (it does not grow with the platform's
-    activity), so it is broadcast to the deduplicated links; the links are
-    never shuffled by game, whose hottest key holds a large share of rows.
+    The games catalogue is a fixed-size list (it does not grow with the
+    platform's activity), so, after a size check, it is broadcast to the
+    deduplicated links; the links are then never shuffled by game, whose
+    hottest key holds a large share of rows.
     """
     games = t["games"].select("game_id", "genre")
     links = t["stream_games"].select("stream_id", "game_id").distinct()
@@ -117,7 +119,7 @@ def genre_popularity(t: Tables) -> DataFrame:
         )
     )
     streams = (
-        links.join(F.broadcast(games), "game_id")
+        links.join(broadcast_if_small(games), "game_id")
         .groupBy("genre")
         .agg(F.count_distinct("stream_id").alias("distinct_streams"))
     )

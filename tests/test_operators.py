@@ -139,3 +139,10 @@ def test_large_samples_rank_all_rows(spark, monkeypatch):
     monkeypatch.setattr(sampling, "TOP_K_SAMPLE_LIMIT", 10)
     large = sorted(r.stream_id for r in sampling.sample_exact(df, 50, 4, "stream_id").collect())
     assert small == large and len(large) == 50
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from castlake.operators.joins import broadcast_if_small
+    small = spark.range(10)
+    assert "broadcast" in small.join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in small.join(broadcast_if_small(small, 9), "id")._jdf.queryExecution().logical().toString().lower()
