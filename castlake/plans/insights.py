@@ -169,6 +169,56 @@ def monthly_channel_growth(t: Tables) -> DataFrame:
     )
 
 
+def channel_viewer_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
+    """Per referenced channel id: broadcasts with a viewer count, median, 90th percentile and peak viewers.
+
+    Viewer counts are heavy-tailed, so quantiles describe a channel better
+    than a mean. ``percentile_approx`` keeps a mergeable quantile summary
+    per channel that is built map-side; its rank error is at most
+    1/``accuracy`` of the channel's broadcasts, which makes it exact for
+    channels with fewer broadcasts than ``accuracy``.
+    """
+    viewers = F.col("viewers")
+    return (
+        t["streams"]
+        .where(viewers.isNotNull())
+        .groupBy("channel_id")
+        .agg(
+            F.count(F.lit(1)).alias("streams_with_viewers"),
+            F.percentile_approx(viewers, 0.5, accuracy).alias("median_viewers"),
+            F.percentile_approx(viewers, 0.9, accuracy).alias("p90_viewers"),
+            F.max(viewers).alias("peak_viewers"),
+        )
+    )
+
+
+def channel_peak_hour(t: Tables) -> DataFrame:
+    """Per channel: the hour of day (0-23) with most distinct messages across its chats, ties to the earlier hour.
+
+    Messages are first counted per (chat, hour of day), which collapses a
+    busy chat to at most 24 rows before the join to chats; the best hour is
+    then picked per channel with ``max_by`` over those few rows.
+    """
+    per_chat_hour = (
+        t["messages"]
+        .where(F.col("timestamp").isNotNull())
+        .groupBy("chat_id", F.hour("timestamp").alias("hour"))
+        .agg(F.count_distinct("message_id").alias("n"))
+    )
+    per_channel_hour = (
+        per_chat_hour.join(t["chats"].select("chat_id", "channel_id"), "chat_id")
+        .groupBy("channel_id", "hour")
+        .agg(F.sum("n").alias("n"))
+    )
+    # Highest count first, then the earliest hour: encode both in one sortable key.
+    best = F.max_by(F.struct("n", "hour"), F.col("n") * F.lit(24) + (F.lit(23) - F.col("hour")))
+    return per_channel_hour.groupBy("channel_id").agg(best.alias("__best")).select(
+        "channel_id",
+        F.col("__best.hour").alias("peak_hour"),
+        F.col("__best.n").cast("bigint").alias("peak_hour_messages"),
+    )
+
+
 def namesake_usernames(t: Tables) -> DataFrame:
     """Display names held by two or more users; such names make lookups ambiguous."""
     return (

@@ -155,6 +155,14 @@ def monthly_channel_growth(spark: SparkSession, root: str) -> DataFrame:
     return insights.monthly_channel_growth(_t(spark, root, "subscriptions"))
 
 
+def channel_viewer_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return insights.channel_viewer_quantiles(_t(spark, root, "streams"))
+
+
+def channel_peak_hour(spark: SparkSession, root: str) -> DataFrame:
+    return insights.channel_peak_hour(_t(spark, root, "messages", "chats"))
+
+
 def namesake_usernames(spark: SparkSession, root: str) -> DataFrame:
     return insights.namesake_usernames(_t(spark, root, "users"))
 

@@ -48,3 +48,17 @@ def test_top_games_estimate(t):
     for r in got:
         assert abs(r.approx_stream_count - exact[r.game_name]) <= 0.01 * total
         assert exact[r.game_name] >= tenth - 0.02 * total
+
+
+def test_viewer_quantiles_are_exact_ranks_for_small_channels(t):
+    import numpy as np
+    got = {r.channel_id: r for r in insights.channel_viewer_quantiles(t).collect()}
+    pdf = t["streams"].select("channel_id", "viewers").where("viewers is not null").toPandas()
+    for channel, group in pdf.groupby("channel_id"):
+        values = np.sort(group.viewers.values)
+        r = got[channel]
+        assert r.streams_with_viewers == len(values) and r.peak_viewers == values[-1]
+        for q, v in ((0.5, r.median_viewers), (0.9, r.p90_viewers)):
+            # the smallest value whose rank covers the fraction q
+            assert v == values[max(0, int(np.ceil(q * len(values))) - 1)]
+    assert set(got) == set(pdf.channel_id)
