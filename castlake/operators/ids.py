@@ -13,6 +13,7 @@ partitions as long as the order has further columns to tell rows apart.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -130,3 +131,52 @@ def key_index(df: DataFrame, key: str, index_col: str = "idx") -> tuple[DataFram
     """
     indexed = assign_ids(df.select(key).where(F.col(key).isNotNull()).distinct(), [key], index_col, start=0)
     return indexed, indexed.count()
+
+
+@dataclass(frozen=True)
+class KeyIndex:
+    """The distinct values of one integer key column, numbered 0..size-1 in key order.
+
+    When the keys are a dense range ``first, first + 1, ...`` a key is its
+    number plus ``first`` and no table is kept, so mapping numbers to keys
+    needs no join; otherwise ``table`` holds (key, __idx) pairs.
+    """
+
+    size: int
+    key: str
+    first: int | None = None
+    table: DataFrame | None = None
+
+    def key_of(self, df: DataFrame, index_col: str, out_col: str) -> DataFrame:
+        """Add ``out_col``: the key numbered by ``index_col``."""
+        if self.first is not None:
+            return df.withColumn(out_col, (F.col(index_col) + F.lit(self.first)).cast("long"))
+        pairs = self.table.select(F.col(self.key).alias(out_col), F.col("__idx").alias(index_col))
+        return df.join(pairs, index_col)
+
+    def index_of(self, df: DataFrame, key_col: str, out_col: str) -> DataFrame:
+        """Add ``out_col``: the number of the key in ``key_col``."""
+        if self.first is not None:
+            return df.withColumn(out_col, (F.col(key_col) - F.lit(self.first)).cast("long"))
+        pairs = self.table.select(F.col(self.key).alias(key_col), F.col("__idx").alias(out_col))
+        return df.join(pairs, key_col)
+
+    def head(self, spark, n: int, index_col: str, key_col: str) -> DataFrame:
+        """The first ``n`` keys in key order with their numbers."""
+        if self.first is not None:
+            ids = spark.range(0, min(int(n), self.size))
+            return ids.select(F.col("id").alias(index_col), (F.col("id") + F.lit(self.first)).alias(key_col))
+        return self.table.where(F.col("__idx") < int(n)).select(
+            F.col("__idx").alias(index_col), F.col(self.key).alias(key_col)
+        )
+
+
+def index_keys(df: DataFrame, key: str) -> KeyIndex:
+    """Number the distinct non-null values of ``key``; one aggregate job tells whether they are dense."""
+    keys = df.select(key).where(F.col(key).isNotNull())
+    stats = keys.agg(F.count_distinct(key).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    size = int(stats.n)
+    if size and stats.hi - stats.lo + 1 == size:
+        return KeyIndex(size, key, first=int(stats.lo))
+    table = assign_ids(keys.distinct(), [key], "__idx", start=0)
+    return KeyIndex(size, key, table=table)

@@ -6,8 +6,9 @@ through the driver. Random values come from :mod:`castlake.functions.draws`
 and depend only on ``seed`` and the row's key, never on the cluster layout.
 
 Random parent keys are drawn uniformly from the parent table's distinct
-keys: the keys are numbered 0..K-1 once and each child row joins on a drawn
-number, so parent ids need not be dense.
+keys: each child row draws a number in 0..K-1. Dense ids map back to a key
+by arithmetic, with no join; other keys are numbered once and joined on the
+drawn number.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from castlake.functions import draws as D
 from castlake.functions.words import GENRES
-from castlake.operators.ids import assign_ids, key_index
+from castlake.operators.ids import assign_ids, index_keys, key_index
 from castlake.operators.sampling import sample_exact
 
 
@@ -31,11 +32,11 @@ def draw_parent(
     children: DataFrame, parents: DataFrame, parent_key: str, out_col: str, seed: int, tag: str, child_key: str
 ) -> DataFrame:
     """Add ``out_col``: a parent key drawn uniformly (with replacement) per child row."""
-    index, k = key_index(parents, parent_key, "__idx")
-    if k == 0:
+    index = index_keys(parents, parent_key)
+    if index.size == 0:
         raise ValueError(f"cannot draw {out_col}: the parent table has no {parent_key}")
-    drawn = children.withColumn("__idx", F.pmod(D.h(seed, tag, child_key), F.lit(k)))
-    return drawn.join(index.withColumnRenamed(parent_key, out_col), "__idx").drop("__idx")
+    drawn = children.withColumn("__idx", F.pmod(D.h(seed, tag, child_key), F.lit(index.size)))
+    return index.key_of(drawn, "__idx", out_col).drop("__idx")
 
 
 def days_back(as_of, days: int, seed: int, tag: str, *keys) -> F.Column:

@@ -146,3 +146,26 @@ def test_broadcast_only_below_the_row_limit(spark):
     small = spark.range(10)
     assert "broadcast" in small.join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in small.join(broadcast_if_small(small, 9), "id")._jdf.queryExecution().logical().toString().lower()
+
+
+def test_key_index_dense_and_sparse_paths_agree(spark):
+    from castlake.operators.ids import index_keys
+    dense = index_keys(spark.createDataFrame([(3,), (4,), (5,), (5,), (None,)], "k bigint"), "k")
+    sparse = index_keys(spark.createDataFrame([(3,), (40,), (500,), (500,)], "k bigint"), "k")
+    assert dense.first == 3 and dense.table is None and dense.size == 3
+    assert sparse.first is None and sparse.size == 3
+    numbers = spark.range(3).withColumnRenamed("id", "i")
+    assert sorted(tuple(r) for r in dense.key_of(numbers, "i", "k").collect()) == [(0, 3), (1, 4), (2, 5)]
+    assert sorted(tuple(r) for r in sparse.key_of(numbers, "i", "k").collect()) == [(0, 3), (1, 40), (2, 500)]
+    keys = spark.createDataFrame([(40,), (500,)], "k bigint")
+    assert sorted(tuple(r) for r in sparse.index_of(keys, "k", "i").collect()) == [(40, 1), (500, 2)]
+    assert sorted(tuple(r) for r in sparse.head(spark, 2, "i", "k").collect()) == [(0, 3), (1, 40)]
+    assert sorted(tuple(r) for r in dense.head(spark, 5, "i", "k").collect()) == [(0, 3), (1, 4), (2, 5)]
+
+
+def test_parent_draws_cover_sparse_keys(spark):
+    from castlake.plans.generate_sequential import draw_parent, id_range
+    parents = spark.createDataFrame([(7,), (70,), (700,)], "chat_id bigint")
+    drawn = draw_parent(id_range(spark, 600, "message_id"), parents, "chat_id", "chat_id", 1, "chat", "message_id")
+    counts = {r.chat_id: r["count"] for r in drawn.groupBy("chat_id").count().collect()}
+    assert set(counts) == {7, 70, 700} and min(counts.values()) > 150
