@@ -1,0 +1,43 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from castlake.sources.storage import ensure_checkpoint_dir
+
+
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """Point neighbours at the smallest node around each node: the larger neighbours, or itself and the smaller ones."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    moved = both.join(least, "a")
+    if larger:
+        moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    else:
+        moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
+            least.select("a", F.col("least").alias("b"))
+        )
+    return moved.where("a > b").distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the undirected `edges` (a, b): the smallest node reachable from it.
+
+    Alternates between two steps that hang nodes on the smallest one around
+    them until nothing moves, in a number of rounds that grows with the
+    logarithm of the graph. Each round is stored in the checkpoint folder.
+    Edges with a null end and from a node to itself are ignored.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    before = None
+    while True:
+        current = _star(_star(current, larger=True), larger=False).checkpoint()
+        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = current.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

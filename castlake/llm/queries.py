@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.llm import chat, html_text, packing, quality, token_files, topk_search, toxicity
+from castlake.llm import chat, html_text, packing, quality, similar_documents, token_files, topk_search, toxicity
 from castlake.llm.tokenizing import default_tokenizer
 from castlake.sources.storage import fresh_dir, shared_dir
 
@@ -25,6 +25,11 @@ def _remainder(n: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % n
 
 
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by sharing 85 in 100 of their runs of four words."""
+    return similar_documents.group_similar(_table(spark, root, "documents"), size=4, percent=85)
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations (conv_id, turn, role, text) and read back digests of each."""
     parts = conversations.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))

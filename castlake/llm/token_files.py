@@ -65,7 +65,7 @@ def write_token_files(
                 at += int(sizes.sum())
 
     (
-        rows.repartitionByRange(parts, F.col("doc_id").asc_nulls_first(), "text")
+        rows.repartitionByRange(parts, F.col("doc_id").asc_nulls_first())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
         .mapInArrow(encode, FILE_SCHEMA)
         .write.option("compression", "zstd")

@@ -28,7 +28,7 @@ class Encoder:
     encode each text whole. Strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -72,15 +72,19 @@ class Encoder:
         if not self.by_word:
             return self._ids(texts)
         words = [_WORD_START.split(t) if _ODD_SPACE.search(t) else t.split(" ") for t in texts]
-        if len(self.first) + len(self.later) > self.max_words:
-            self.first, self.later = {}, {}
-        new = list({w[0] for w in words} - self.first.keys())
-        self.first.update(zip(new, self._ids(new)))
-        new = list({x for w in words for x in w[1:]} - self.later.keys())
+        heads = [w.pop(0) for w in words]
+        new_heads = list(set(heads) - self.first.keys())
+        self.first.update(zip(new_heads, self._ids(new_heads)))
+        new = list(set().union(*words) - self.later.keys())
         for i in range(0, len(new), 2_000):
             self.later.update(zip(new[i : i + 2_000], self._later_ids(new[i : i + 2_000])))
         known = self.later.__getitem__
-        return [self.first[w[0]] + b"".join(map(known, w[1:])) for w in words]
+        ids = [self.first[head] + b"".join(map(known, w)) for head, w in zip(heads, words)]
+        for memory, added in ((self.first, new_heads), (self.later, new)):
+            if len(memory) > self.max_words:
+                for word in added:
+                    del memory[word]
+        return ids
 
 
 @functools.lru_cache(maxsize=1)
