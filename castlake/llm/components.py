@@ -22,22 +22,27 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a > b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on exactly one other, which hangs on none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    each = ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return each.where("up > 1 or (up = 1 and down > 0)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected `edges` (a, b): the smallest node reachable from it.
 
     Alternates between two steps that hang nodes on the smallest one around
-    them until nothing moves, in a number of rounds that grows with the
-    logarithm of the graph. Each round is stored in the checkpoint folder.
+    them until each component is a star, in a number of rounds that grows with
+    the logarithm of the graph. Each round is stored in the checkpoint folder.
     Edges with a null end and from a node to itself are ignored.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
-    while True:
+    ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    current = ordered.distinct().checkpoint()
+    while not _settled(current):
         current = _star(_star(current, larger=True), larger=False).checkpoint()
-        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = current.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

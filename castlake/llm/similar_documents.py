@@ -75,16 +75,25 @@ def _signature(runs: np.ndarray, band: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """One row per document: set size, a 128-bit fingerprint of the set, its rare runs and a bitmap for each band."""
-    schema = (
-        "doc_id long, n long, mark1 long, mark2 long, rare array<long>, tiles array<struct<band:int,bits:array<long>>>"
-    )
+    """One row per document: set size, a 128-bit fingerprint of the set, size band, bitmaps and tiles.
+
+    Band b holds the sets of 2^b runs and more. A set that may link with
+    smaller ones in the band below is put on that band's tiles too, and has a
+    bitmap as wide as theirs.
+    """
     arrow = pa.schema(
         [
-            ("doc_id", pa.int64()), ("n", pa.int64()), ("mark1", pa.int64()), ("mark2", pa.int64()), ("rare", pa.list_(pa.int64())),
-            ("tiles", pa.list_(pa.struct([("band", pa.int32()), ("bits", pa.list_(pa.int64()))]))),
+            ("doc_id", pa.int64()),
+            ("n", pa.int64()),
+            ("mark1", pa.int64()),
+            ("mark2", pa.int64()),
+            ("band", pa.int32()),
+            ("bits", pa.list_(pa.int64())),
+            ("bits_below", pa.list_(pa.int64())),
+            ("tiles", pa.list_(pa.int64())),
         ]
     )
+    schema = "doc_id long, n long, mark1 long, mark2 long, band int, bits array<long>, bits_below array<long>, tiles array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,28 +105,50 @@ def _describe(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> D
                     marks = [mix(runs + np.uint64(k)).sum(dtype=np.uint64).view(np.int64) for k in (1, 2)]
                     prefix = n - -(-percent * n // 100) + 1 if n else 0
                     order = np.argsort(levels[_bucket(runs)].astype(np.uint64) << np.uint64(56) | mix(runs) >> np.uint64(8))
-                    band = n.bit_length() - 1
-                    bands = [b for b in (band, band - 1) if b >= 0 and (b == band or percent * n < 100 << band)]
-                    tiles = [{"band": b, "bits": _signature(runs, b)} for b in bands]
-                    rows.append((doc_id, n, *marks, runs[order[:prefix]].view(np.int64), tiles))
+                    rare, band = runs[order[:prefix]], n.bit_length() - 1
+                    below = band > 0 and percent * n < 100 << band
+                    tiles = np.concatenate([mix(rare + np.uint64(b)) for b in (band, band - 1)[: 1 + below]]) if n else rare
+                    bits = _signature(runs, band) if n else None
+                    rows.append(
+                        (doc_id, n, *marks, band, bits, _signature(runs, band - 1) if below else None, tiles.view(np.int64))
+                    )
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two bitmaps leave room for the overlap that a link needs."""
+def _may_link(percent: int) -> Column:
+    """Whether the sizes and bitmaps of sets a and b leave room for the overlap that a link needs."""
+    a_bits = F.when(F.col("a.band") > F.col("b.band"), F.col("a.bits_below")).otherwise(F.col("a.bits"))
+    b_bits = F.when(F.col("b.band") > F.col("a.band"), F.col("b.bits_below")).otherwise(F.col("b.bits"))
     differ = F.aggregate(
-        F.zip_with(f"{a}_bits", f"{b}_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
+        F.zip_with(a_bits, b_bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
     )
-    total = F.col(f"{a}_n") + F.col(f"{b}_n")
+    total = F.col("a.n") + F.col("b.n")
     most = F.floor((total - differ) / 2)
-    smaller, larger = F.least(f"{a}_n", f"{b}_n"), F.greatest(f"{a}_n", f"{b}_n")
-    return (100 * smaller >= percent * larger) & (100 * most >= percent * (total - most))
+    similar_size = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
+    return similar_size & (100 * most >= percent * (total - most))
+
+
+def _sets_of(docs: DataFrame, pairs: DataFrame, size: int, broadcast_ids: int = 1_000_000) -> DataFrame:
+    """The sorted runs of the documents in `pairs`; up to `broadcast_ids` of them are looked up without moving texts."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in in_slices(batch.column(1).to_pylist()):
+                runs = pa.array([s.tobytes() for s in shingle_sets(texts, size)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), runs], names=["doc_id", "runs"])
 
-def _intersect(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sorted runs overlap enough."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if ids.limit(broadcast_ids + 1).count() <= broadcast_ids:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id long, runs binary")
+
+
+def _intersect(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of documents whose sorted runs overlap enough."""
+    pairs = pairs.checkpoint()
+    sets = _sets_of(docs, pairs, size)
     left = sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("a_runs"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("b_runs"))
 
@@ -155,45 +186,44 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = _describe(docs, size, percent, frequency_levels(docs, size)).checkpoint()
     marks = ["n", "mark1", "mark2"]
-    copies = described.where("n > 0 and doc_id is not null").groupBy(*marks).agg(F.min("doc_id").alias("first"))
-    firsts = described.join(copies, marks).where("doc_id = first").dropDuplicates(["doc_id", *marks])
-    on_tiles = firsts.select("doc_id", F.explode("rare").alias("run"), F.col("tiles.band").alias("band"))
-    on_tiles = on_tiles.select("doc_id", "run", F.explode("band").alias("band"))
-    tile = ["run", "band"]
-    shared = on_tiles.groupBy(*tile).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    members = on_tiles.join(shared.select(*tile, "least"), tile).checkpoint()
-
-    bits = firsts.select("doc_id", "n", F.explode("tiles").alias("tile")).select("doc_id", "n", "tile.band", "tile.bits")
-    a = bits.select(F.col("doc_id").alias("a"), "band", F.col("n").alias("a_n"), F.col("bits").alias("a_bits"))
-    b = bits.select(F.col("doc_id").alias("b"), "band", F.col("n").alias("b_n"), F.col("bits").alias("b_bits"))
-    stars = members.select(F.col("least").alias("a"), F.col("doc_id").alias("b"), "band").where("a < b").distinct()
-    near = stars.join(b, ["b", "band"]).join(a, ["a", "band"]).where(_may_link("a", "b", percent)).select("a", "b").distinct()
-
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in in_slices(batch.column(1).to_pylist()):
-                runs = pa.array([s.tobytes() for s in shingle_sets(texts, size)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), runs], names=["doc_id", "runs"])
+    sizes = described.select("doc_id", *marks)
+    copies = sizes.where("n > 0 and doc_id is not null").groupBy(*marks).agg(F.min("doc_id").alias("first")).checkpoint()
+    firsts = described.join(copies.withColumnRenamed("first", "doc_id"), ["doc_id", *marks]).dropDuplicates(["doc_id", *marks])
+    firsts = firsts.checkpoint()
+    bitmaps = firsts.select("doc_id", "n", "band", "bits", "bits_below")
+
+    on_tiles = firsts.select(F.explode("tiles").alias("tile"), "doc_id").repartition("tile")
+    shared = on_tiles.groupBy("tile").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    members = on_tiles.join(shared.where("least < most").select("tile", "least"), "tile").checkpoint()
+    stars = members.where("least < doc_id").select(F.col("least").alias("a_id"), F.col("doc_id").alias("b_id")).distinct()
+    near = (
+        stars.join(bitmaps.alias("b"), F.col("b_id") == F.col("b.doc_id"))
+        .join(bitmaps.alias("a"), F.col("a_id") == F.col("a.doc_id"))
+        .where(_may_link(percent))
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+    )
 
-    present = members.select("doc_id").distinct()
-    sets = docs.join(present, "doc_id", "left_semi").mapInArrow(to_sets, "doc_id long, runs binary").checkpoint()
-    links = _intersect(near, sets, percent).checkpoint()
-    groups = components(links)
+    groups = components(_intersect(near, docs, size, percent))
 
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", *tile, F.coalesce("component", "doc_id").alias("group")
+        "tile", "doc_id", F.coalesce("component", "doc_id").alias("group")
     )
-    mixed = grouped.groupBy(*tile).agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
-    apart = grouped.join(mixed.select(*tile), tile).join(bits, ["doc_id", "band"])
-    x = apart.select(*tile, F.col("doc_id").alias("a"), F.col("group").alias("a_group"), F.col("n").alias("a_n"), F.col("bits").alias("a_bits"))
-    y = apart.select(*tile, F.col("doc_id").alias("b"), F.col("group").alias("b_group"), F.col("n").alias("b_n"), F.col("bits").alias("b_bits"))
-    crossing = x.join(y, tile).where((F.col("a_group") < F.col("b_group")) & _may_link("a", "b", percent))
-    more = _intersect(crossing.select("a", "b").distinct(), sets, percent)
-    groups = components(links.unionByName(more))
+    mixed = grouped.groupBy("tile").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
+    apart = grouped.join(mixed.select("tile"), "tile").join(bitmaps, "doc_id")
+    crossing = (
+        apart.alias("a")
+        .join(apart.alias("b"), F.col("a.tile") == F.col("b.tile"))
+        .where((F.col("a.group") < F.col("b.group")) & _may_link(percent))
+        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+        .distinct()
+    )
+    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = components(joined.unionByName(_intersect(crossing, docs, size, percent)))
 
     placed = copies.join(groups, copies["first"] == groups["node"], "left").select(
         *marks, F.coalesce("component", "first").alias("component")
     )
-    rows = described.select("doc_id", *marks).join(placed, marks, "left")
     smallest = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return rows.select("doc_id", F.col("n").alias("n_shingles"), smallest.alias("component_id"))
+    return sizes.join(placed, marks, "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), smallest.alias("component_id")
+    )

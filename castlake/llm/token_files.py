@@ -68,7 +68,7 @@ def write_token_files(
         rows.repartitionByRange(parts, F.col("doc_id").asc_nulls_first())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
         .mapInArrow(encode, FILE_SCHEMA)
-        .write.option("compression", "zstd")
+        .write.option("compression", "snappy")
         .option("parquet.writer.version", "v2")
         .option("parquet.enable.dictionary", "false")
         .option("parquet.enable.dictionary#ids.list.element", "true")

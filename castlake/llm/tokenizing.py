@@ -76,8 +76,8 @@ class Encoder:
         new_heads = list(set(heads) - self.first.keys())
         self.first.update(zip(new_heads, self._ids(new_heads)))
         new = list(set().union(*words) - self.later.keys())
-        for i in range(0, len(new), 2_000):
-            self.later.update(zip(new[i : i + 2_000], self._later_ids(new[i : i + 2_000])))
+        for i in range(0, len(new), 200):
+            self.later.update(zip(new[i : i + 200], self._later_ids(new[i : i + 200])))
         known = self.later.__getitem__
         ids = [self.first[head] + b"".join(map(known, w)) for head, w in zip(heads, words)]
         for memory, added in ((self.first, new_heads), (self.later, new)):
