@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.llm import chat, html_text, packing, quality, similar_documents, token_files, topk_search, toxicity
+from castlake.llm import chat, decontamination, html_text, language_model, packing, quality, similar_documents, token_files, topk_search, toxicity
 from castlake.llm.tokenizing import default_tokenizer
 from castlake.sources.storage import fresh_dir, shared_dir
 
@@ -14,7 +14,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _labelled(spark: SparkSession, root: str, label: str) -> DataFrame:
+def labelled_documents(spark: SparkSession, root: str, label: str) -> DataFrame:
     """Rows (doc_id, text, label) of the documents that people have labelled."""
     labels = _table(spark, root, "labels").select("doc_id", F.col(label).alias("label"))
     return _table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
@@ -30,6 +30,17 @@ def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     return similar_documents.group_similar(_table(spark, root, "documents"), size=4, percent=85)
 
 
+def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, under a model of six in seven of them."""
+    return language_model.score_documents(_table(spark, root, "documents"), _remainder(7) == 2)
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each benchmark item that a document holds, with the passage's place and edits; clean documents have no row."""
+    found = decontamination.benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", F.explode("passages").alias("passage")).select("doc_id", "passage.*")
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations (conv_id, turn, role, text) and read back digests of each."""
     parts = conversations.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
@@ -38,7 +49,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, with its source as host and its source and language as path."""
-    model = quality.fit(_labelled(spark, root, "quality"))
+    model = quality.fit(labelled_documents(spark, root, "quality"))
     docs = _table(spark, root, "documents").select("doc_id", "text", "source", "lang")
     scored = quality.with_quality(docs, model, F.col("source"), F.col("lang"))
     return scored.drop("text").withColumn("keep", F.col("quality") >= 0.5)
@@ -52,7 +63,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
-    model = toxicity.fit(_labelled(spark, root, "toxic").where(_remainder(5) != 0))
+    model = toxicity.fit(labelled_documents(spark, root, "toxic").where(_remainder(5) != 0))
     score = toxicity.toxicity_score(model, F.col("text")).alias("score")
     scored = _table(spark, root, "documents").select("doc_id", (_remainder(5) == 0).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -10,6 +10,7 @@ have their sorted runs intersected.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,12 @@ from castlake.llm.components import components
 from castlake.llm.words import in_slices, mix, shingle_sets
 from castlake.sources.storage import ensure_checkpoint_dir
 
-COUNTERS = 1 << 20
-_CHUNK = 1 << 14
+COUNTERS = 1 << 22
+_CHUNK = 1 << 16
 
 
 def _bucket(runs: np.ndarray) -> np.ndarray:
-    return (runs >> np.uint64(44)).astype(np.int64)
+    return (runs >> np.uint64(42)).astype(np.int64)
 
 
 def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
@@ -37,22 +38,27 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total, waiting, size_waiting = np.zeros(COUNTERS, np.int64), [], 0
         for batch in batches:
             for _, texts in in_slices(batch.column(0).to_pylist()):
-                runs = shingle_sets(texts, size)
-                if runs:
-                    total += np.bincount(_bucket(np.concatenate(runs)), minlength=COUNTERS)
-        chunks = np.minimum(total, 2**31 - 1).astype(np.int32).reshape(-1, _CHUNK)
+                waiting += [_bucket(runs).astype(np.int32) for runs in shingle_sets(texts, size)]
+                size_waiting += sum(map(len, waiting[-len(texts) :]))
+                if size_waiting >= COUNTERS:
+                    total += np.bincount(np.concatenate(waiting), minlength=COUNTERS)
+                    waiting, size_waiting = [], 0
+        if waiting:
+            total += np.bincount(np.concatenate(waiting), minlength=COUNTERS)
+        chunks = [c.astype(np.min_scalar_type(c.max())) for c in total.reshape(-1, _CHUNK)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(chunks)), pa.int32()), pa.array([c.tobytes() for c in chunks])], names=["chunk", "counts"]
+            [pa.array(range(len(chunks)), pa.int32()), pa.array([zlib.compress(c, 1) for c in chunks])], names=["chunk", "counts"]
         )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
+                counts = zlib.decompress(counts)
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, f"u{len(counts) // _CHUNK}").astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
             names=["chunk", "counts"],
@@ -117,6 +123,10 @@ def _describe(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> D
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _similar_size(percent: int) -> Column:
+    return 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
+
+
 def _may_link(percent: int) -> Column:
     """Whether the sizes and bitmaps of sets a and b leave room for the overlap that a link needs."""
     a_bits = F.when(F.col("a.band") > F.col("b.band"), F.col("a.bits_below")).otherwise(F.col("a.bits"))
@@ -126,8 +136,17 @@ def _may_link(percent: int) -> Column:
     )
     total = F.col("a.n") + F.col("b.n")
     most = F.floor((total - differ) / 2)
-    similar_size = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-    return similar_size & (100 * most >= percent * (total - most))
+    return _similar_size(percent) & (100 * most >= percent * (total - most))
+
+
+def _compare(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a_id, b_id) that may still link by size and bitmap, as (a, b)."""
+    return (
+        pairs.join(bitmaps.alias("b"), F.col("b_id") == F.col("b.doc_id"))
+        .join(bitmaps.alias("a"), F.col("a_id") == F.col("a.doc_id"))
+        .where(_may_link(percent))
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+    )
 
 
 def _sets_of(docs: DataFrame, pairs: DataFrame, size: int, broadcast_ids: int = 1_000_000) -> DataFrame:
@@ -196,26 +215,22 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     shared = on_tiles.groupBy("tile").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     members = on_tiles.join(shared.where("least < most").select("tile", "least"), "tile").checkpoint()
     stars = members.where("least < doc_id").select(F.col("least").alias("a_id"), F.col("doc_id").alias("b_id")).distinct()
-    near = (
-        stars.join(bitmaps.alias("b"), F.col("b_id") == F.col("b.doc_id"))
-        .join(bitmaps.alias("a"), F.col("a_id") == F.col("a.doc_id"))
-        .where(_may_link(percent))
-        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-    )
-
+    near = _compare(stars, bitmaps, percent)
     groups = components(_intersect(near, docs, size, percent))
 
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "tile", "doc_id", F.coalesce("component", "doc_id").alias("group")
     )
     mixed = grouped.groupBy("tile").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
-    apart = grouped.join(mixed.select("tile"), "tile").join(bitmaps, "doc_id")
-    crossing = (
+    apart = grouped.join(mixed.select("tile"), "tile").join(bitmaps.select("doc_id", "n"), "doc_id")
+    crossing = _compare(
         apart.alias("a")
         .join(apart.alias("b"), F.col("a.tile") == F.col("b.tile"))
-        .where((F.col("a.group") < F.col("b.group")) & _may_link(percent))
-        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-        .distinct()
+        .where((F.col("a.group") < F.col("b.group")) & _similar_size(percent))
+        .select(F.col("a.doc_id").alias("a_id"), F.col("b.doc_id").alias("b_id"))
+        .distinct(),
+        bitmaps,
+        percent,
     )
     joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = components(joined.unionByName(_intersect(crossing, docs, size, percent)))
