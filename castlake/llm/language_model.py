@@ -148,6 +148,14 @@ def _part(kind: int, keys: np.ndarray, parts: int) -> np.ndarray:
     return (keys % np.uint64(parts)).astype(np.int64)
 
 
+def _even_keys(docs: DataFrame, n: int) -> np.ndarray:
+    """n integers that Spark's hash partitioning deals to n partitions, one each."""
+    slot = F.pmod(F.hash(F.col("id").cast("int")), F.lit(n))
+    keys = docs.sparkSession.range(40 * n + 200).groupBy(slot.alias("slot")).agg(F.min("id").alias("key")).collect()
+    taken = {r.slot: r.key for r in keys}
+    return np.array([taken.get(i, i) for i in range(n)], np.int64)
+
+
 def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None) -> DataFrame:
     """Train on the documents that are not `held_out` and score all of them.
 
@@ -166,8 +174,10 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
     """
     ensure_checkpoint_dir(docs.sparkSession)
     parts = blocks or max(1, docs.rdd.getNumPartitions())
+    even = _even_keys(docs, parts)
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int") + 1
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("block"),
+        F.element_at(F.lit(even.tolist()), number).cast("int").alias("block"),
         F.col("doc_id").cast("long").alias("doc_id"),
         "text",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
@@ -177,7 +187,7 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
         found = defaultdict(list)
         for batch in batches:
             block, train = batch.column(0).to_numpy(), ~batch.column(2).to_numpy(zero_copy_only=False)
-            for first, texts in in_slices(batch.column(1).to_pylist()):
+            for first, texts in in_slices(batch.column(1).to_pylist(), 300_000):
                 rows = slice(first, first + len(texts))
                 grams, sizes = byte_grams(texts)
                 words, cuts = hash_words(texts)
@@ -187,7 +197,10 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
                         here = home == b
                         seen, n_seen = np.unique(keys[here & learn], return_counts=True)
                         other = np.unique(keys[here & ~learn])
-                        found[kind, b] += [(seen, n_seen), (other, np.zeros(len(other), np.int64))]
+                        pieces = found[kind, b]
+                        pieces += [(seen, n_seen), (other, np.zeros(len(other), np.int64))]
+                        if sum(len(x) for x, _ in pieces[1:]) > max(500_000, len(pieces[0][0])):
+                            pieces[:] = [add_up(*(np.concatenate(x) for x in zip(*pieces)))]
                 for b in np.unique(block[rows]):
                     here = block[rows] == b
                     found[_WORD, b].append((np.array([_END_TOKEN]), np.array([(here & train[rows]).sum()])))
@@ -200,7 +213,7 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
             part = _part(kind, keys, parts)
             for p in np.unique(part).tolist():
                 here = part == p
-                rows.append((kind, p, int(b), _pack(keys[here]), _pack(counts[here])))
+                rows.append((kind, int(even[p]), int(b), _pack(keys[here]), _pack(counts[here])))
         yield _batch(rows)
 
     counted = dealt.repartition(parts, "block").select("block", "text", "held_out").mapInArrow(count, _COUNTS).checkpoint()
@@ -226,10 +239,11 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
         for (kind, part), rows in groups.items():
             keys = [_unpack(k, np.uint64) for _, k, _ in rows]
             every, totals = add_up(np.concatenate(keys), np.concatenate([_unpack(c, np.int64) for _, _, c in rows]))
-            values = totals.astype(np.float64)
+            values = totals
             if kind == _GRAM:
                 seen = totals > 0
-                values = log10_probability(every, build_levels(every[seen], totals[seen], ORDER, SHARED_ORDER + 1, shared))
+                levels = build_levels(every[seen], totals[seen], ORDER, SHARED_ORDER + 1, shared)
+                values = log10_probability(every, levels).astype(np.float32)
             else:
                 yield _batch([(_TOTALS, part, -1, b"", np.array([totals.sum(), (totals > 0).sum()]).tobytes())])
             yield _batch([(kind, part, b, _pack(k), _pack(values[np.searchsorted(every, k)])) for (b, _, _), k in zip(rows, keys)])
@@ -246,15 +260,16 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
         for kind in (_GRAM, _WORD):
             here = model.filter(pa.array(kinds == kind))
             keys = np.concatenate([_unpack(k, np.uint64) for k in here.column("keys").to_pylist()] or [np.zeros(0, np.uint64)])
-            values = [_unpack(v, np.float64) for v in here.column("counts").to_pylist()]
+            kept = np.float32 if kind == _GRAM else np.int64
+            values = [_unpack(v, kept) for v in here.column("counts").to_pylist()]
             tables[kind] = pd.Index(keys), np.concatenate(values or [np.zeros(0)])
         lookup = lambda kind, keys: tables[kind][1][tables[kind][0].get_indexer(keys)]
         out = []
         end = lookup(_WORD, np.array([_END_TOKEN]))[0] if len(block) else 0.0
         unseen = np.log10(n_tokens + n_distinct + 1)
-        for first, texts in in_slices(block.column("text").to_pylist()):
+        for first, texts in in_slices(block.column("text").to_pylist(), 300_000):
             grams, sizes = byte_grams(texts)
-            total = np.add.reduceat(lookup(_GRAM, grams), np.cumsum(sizes) - sizes)
+            total = np.add.reduceat(lookup(_GRAM, grams).astype(np.float64), np.cumsum(sizes) - sizes)
             words, cuts = hash_words(texts)
             seen = lookup(_WORD, words)
             known = np.concatenate([[0], np.cumsum(seen > 0)])

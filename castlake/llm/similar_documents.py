@@ -185,6 +185,15 @@ def _intersect(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     return joined.mapInArrow(run, "a long, b long")
 
 
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(tile, doc_id, group) for the tiles whose members are not all in one group yet."""
+    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "tile", "doc_id", F.coalesce("component", "doc_id").alias("group")
+    )
+    mixed = grouped.groupBy("tile").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
+    return grouped.join(mixed.select("tile"), "tile")
+
+
 def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of `docs` (doc_id, text).
 
@@ -196,8 +205,8 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     with several texts; rows with a null id are returned with a null component.
 
     Copies with equal sets are reduced to one document first. Each tile then
-    compares its smallest document with the others, which joins groups of
-    near copies without comparing all of their pairs. Tiles that still hold
+    compares its smallest document with the others, and after that a random
+    one, which joins groups of near copies without comparing all of their pairs. Tiles that still hold
     more than one group compare documents of different groups, so that no link
     between groups is missed.
     """
@@ -218,11 +227,16 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     near = _compare(stars, bitmaps, percent)
     groups = components(_intersect(near, docs, size, percent))
 
-    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "tile", "doc_id", F.coalesce("component", "doc_id").alias("group")
+    apart = _still_apart(members, groups)
+    middle = apart.groupBy("tile").agg(F.min_by("doc_id", F.xxhash64("doc_id", "tile")).alias("middle"))
+    others = apart.join(middle, "tile").where("doc_id != middle").select(
+        F.least("doc_id", "middle").alias("a_id"), F.greatest("doc_id", "middle").alias("b_id")
     )
-    mixed = grouped.groupBy("tile").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
-    apart = grouped.join(mixed.select("tile"), "tile").join(bitmaps.select("doc_id", "n"), "doc_id")
+    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    near = _compare(others.distinct(), bitmaps, percent)
+    groups = components(joined.unionByName(_intersect(near, docs, size, percent)))
+
+    apart = _still_apart(members, groups).join(bitmaps.select("doc_id", "n"), "doc_id")
     crossing = _compare(
         apart.alias("a")
         .join(apart.alias("b"), F.col("a.tile") == F.col("b.tile"))
