@@ -53,7 +53,7 @@ def seq_users(spark: SparkSession, n: int = 1_000_000, seed: int = 0, as_of="202
         F.concat(F.lit("user"), i, F.lit("@example.com")).alias("email"),
         F.concat(F.lit("login_"), i).alias("login"),
         F.md5(F.concat(F.lit("password"), i)).alias("password"),
-        days_back(as_of, 365, seed, "registered", "user_id").alias("registration_date"),
+        days_back(as_of, 365, seed, "users.registered", "user_id").alias("registration_date"),
     )
 
 
@@ -75,7 +75,7 @@ def seq_chats(channels: DataFrame, seed: int = 0) -> DataFrame:
         "chat_id",
         "channel_id",
         F.concat(F.lit("Chat rules for channel "), F.col("channel_id").cast("string")).alias("chat_rules"),
-        D.coin(seed, "private", "channel_id").alias("is_private"),
+        D.coin(seed, "chats.private", "channel_id").alias("is_private"),
     )
 
 
@@ -85,9 +85,9 @@ def seq_messages(
     """Messages 1..n in a random chat by a random user, sent 0..525,600 whole minutes before as_of."""
     spark = chats.sparkSession
     base = id_range(spark, n, "message_id")
-    base = draw_parent(base, chats, "chat_id", "chat_id", seed, "chat", "message_id")
-    base = draw_parent(base, users, "user_id", "user_id", seed, "author", "message_id")
-    minutes = D.rounded_uniform(seed, "sent", 525_600, "message_id")
+    base = draw_parent(base, chats, "chat_id", "chat_id", seed, "messages.chat", "message_id")
+    base = draw_parent(base, users, "user_id", "user_id", seed, "messages.author", "message_id")
+    minutes = D.rounded_uniform(seed, "messages.sent", 525_600, "message_id")
     return base.select(
         "message_id",
         "chat_id",
@@ -110,18 +110,18 @@ def seq_games(spark: SparkSession, n: int = 1_000) -> DataFrame:
 def seq_streams(channels: DataFrame, n: int = 100_000, seed: int = 0, as_of="2025-12-31") -> DataFrame:
     """Broadcasts 1..n on random channels with random start, optional end, status and viewers."""
     base = draw_parent(
-        id_range(channels.sparkSession, n, "stream_id"), channels, "channel_id", "channel_id", seed, "channel",
+        id_range(channels.sparkSession, n, "stream_id"), channels, "channel_id", "channel_id", seed, "streams.channel",
         "stream_id",
     )
-    ended = D.coin(seed, "has_end", "stream_id")
+    ended = D.coin(seed, "streams.has_end", "stream_id")
     return base.select(
         "stream_id",
         "channel_id",
         F.concat(F.lit("Stream Title "), F.col("stream_id").cast("string")).alias("stream_title"),
-        days_back(as_of, 365, seed, "start", "stream_id").alias("start_datetime"),
-        F.when(ended, days_back(as_of, 180, seed, "end", "stream_id")).alias("end_datetime"),
-        F.when(D.coin(seed, "status", "stream_id"), "Active").otherwise("Completed").alias("status"),
-        D.rounded_uniform(seed, "viewers", 1_000, "stream_id").alias("viewers"),
+        days_back(as_of, 365, seed, "streams.start", "stream_id").alias("start_datetime"),
+        F.when(ended, days_back(as_of, 180, seed, "streams.end", "stream_id")).alias("end_datetime"),
+        F.when(D.coin(seed, "streams.status", "stream_id"), "Active").otherwise("Completed").alias("status"),
+        D.rounded_uniform(seed, "streams.viewers", 1_000, "stream_id").alias("viewers"),
     )
 
 
@@ -130,17 +130,17 @@ def seq_subscriptions(
 ) -> DataFrame:
     """Subscriptions 1..n between a random user and a random channel; pairs may repeat."""
     base = id_range(users.sparkSession, n, "subscription_id")
-    base = draw_parent(base, users, "user_id", "user_id", seed, "user", "subscription_id")
-    base = draw_parent(base, channels, "channel_id", "channel_id", seed, "channel", "subscription_id")
+    base = draw_parent(base, users, "user_id", "user_id", seed, "subscriptions.user", "subscription_id")
+    base = draw_parent(base, channels, "channel_id", "channel_id", seed, "subscriptions.channel", "subscription_id")
     return base.select(
         "subscription_id",
         "user_id",
         "channel_id",
-        days_back(as_of, 365, seed, "date", "subscription_id").alias("subscription_date"),
-        F.when(D.coin(seed, "status", "subscription_id"), "Active").otherwise("Inactive").alias(
+        days_back(as_of, 365, seed, "subscriptions.date", "subscription_id").alias("subscription_date"),
+        F.when(D.coin(seed, "subscriptions.status", "subscription_id"), "Active").otherwise("Inactive").alias(
             "subscription_status"
         ),
-        F.when(D.coin(seed, "level", "subscription_id"), "Follower").otherwise("Subscriber").alias(
+        F.when(D.coin(seed, "subscriptions.level", "subscription_id"), "Follower").otherwise("Subscriber").alias(
             "subscription_level"
         ),
     )
@@ -170,10 +170,10 @@ def seq_stream_games(
     pairs = stream_ids.select("stream_id", F.explode(F.sequence(F.lit(0), F.lit(g - 1))).alias("__g")).join(
         game_index, "__g"
     )
-    ended = D.coin(seed, "has_end", "stream_id", "game_id")
+    ended = D.coin(seed, "stream_games.has_end", "stream_id", "game_id")
     return pairs.select(
         "stream_id",
         "game_id",
-        days_back(as_of, 365, seed, "start", "stream_id", "game_id").alias("started_at"),
-        F.when(ended, days_back(as_of, 180, seed, "end", "stream_id", "game_id")).alias("ended_at"),
+        days_back(as_of, 365, seed, "stream_games.start", "stream_id", "game_id").alias("started_at"),
+        F.when(ended, days_back(as_of, 180, seed, "stream_games.end", "stream_id", "game_id")).alias("ended_at"),
     )

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castlake.operators.joins import broadcast_if_small
 from castlake.plans.analytics import messages_per_chat
 from castlake.schema import Tables
 
@@ -119,7 +118,7 @@ def genre_popularity(t: Tables) -> DataFrame:
         )
     )
     streams = (
-        links.join(broadcast_if_small(games), "game_id")
+        links.join(games, "game_id")
         .groupBy("genre")
         .agg(F.count_distinct("stream_id").alias("distinct_streams"))
     )

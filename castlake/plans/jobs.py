@@ -28,7 +28,7 @@ from castlake.operators.lifecycle import deactivate_stale_subscriptions, delete_
 from castlake.operators.merge import insert_if_absent, nulls_last
 from castlake.operators.sampling import sample_exact
 from castlake.plans import reports
-from castlake.schema import MESSAGES, SPECS, TABLE_ORDER, Tables
+from castlake.schema import MESSAGES, SPECS, TABLE_ORDER, Tables, spec
 from castlake.sources import storage
 from castlake.sources.tables import (
     append_rows,
@@ -51,6 +51,12 @@ def row_counts(spark: SparkSession, root: str, names, label: str = "table_name")
     return reduce(DataFrame.unionByName, parts)
 
 
+def _scan_given(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table without the columns that have a default and are missing from its files."""
+    stored = spark.read.parquet(table_path(root, name)).columns
+    return scan_table(spark, root, name).drop(*[c for c in spec(name).defaults if c not in stored])
+
+
 def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load the eight raw tables into ``target`` all-or-nothing; returns the integrity findings.
 
@@ -59,7 +65,7 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     no finding are all eight tables published together; otherwise nothing
     is written and an existing target is left as it was.
     """
-    t = {n: apply_defaults(scan_table(spark, source, n), n) for n in TABLE_ORDER}
+    t = {n: apply_defaults(_scan_given(spark, source, n), n) for n in TABLE_ORDER}
     storage.ensure_checkpoint_dir(spark)
     findings = integrity.validate(t).checkpoint()
     if findings.isEmpty():
@@ -140,9 +146,7 @@ def analytics_report_suite(
     for name in ANALYTICS_SUITE:
         query: Callable[..., DataFrame] = getattr(reports, name)
         query(spark, source, **params.get(name, {})).write.parquet(table_path(staging, name))
-    if storage.exists(spark, target):
-        storage.rename(spark, target, storage.fresh_dir(target.rstrip("/") + ".replaced", "run"))
-    storage.rename(spark, staging, target)
+    storage.publish(spark, staging, target)
     return row_counts(spark, target, ANALYTICS_SUITE, label="query_name")
 
 

@@ -60,3 +60,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise FileExistsError(dst)
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def publish(spark: SparkSession, staging: str, target: str) -> None:
+    """Put a finished folder in the place of ``target``; an old one is moved aside, and back if the new one cannot follow."""
+    aside = None
+    if exists(spark, target):
+        aside = fresh_dir(target.rstrip("/") + ".replaced", "run")
+        rename(spark, target, aside)
+    try:
+        rename(spark, staging, target)
+    except Exception:
+        if aside:
+            rename(spark, aside, target)
+        raise

@@ -67,14 +67,12 @@ def write_tables_atomically(spark: SparkSession, tables: Mapping[str, DataFrame]
 
     Every table is first written into a staging folder beside the target; only
     when all writes have succeeded is the staging folder moved to ``target`` in
-    a single rename. A job that dies part-way leaves only an unpublished staging
+    one rename. A job that dies part-way leaves only an unpublished staging
     folder, so a rerun starts clean and never sees a half-written dataset. An
     existing target is moved aside (not deleted) before the new one is put in
-    place.
+    place, and moved back if that fails.
     """
     staging = storage.fresh_dir(target.rstrip("/") + ".staging", "run")
     for name, df in tables.items():
         write_table(df, staging, name)
-    if storage.exists(spark, target):
-        storage.rename(spark, target, storage.fresh_dir(target.rstrip("/") + ".replaced", "run"))
-    storage.rename(spark, staging, target)
+    storage.publish(spark, staging, target)

@@ -61,10 +61,10 @@ def channel_message_counts(messages: DataFrame, chats: DataFrame, channels: Data
 def chat_avg_message_length(messages: DataFrame) -> DataFrame:
     """Mean text length in characters per chat over distinct messages (streaming aggregate)."""
     return (
-        messages.select("message_id", "chat_id", "message_text")
+        messages.select("message_id", "chat_id", F.length("message_text").alias("length"))
         .dropDuplicates(["message_id"])
         .groupBy("chat_id")
-        .agg(F.avg(F.length("message_text")).alias("avg_message_length"))
+        .agg(F.avg("length").alias("avg_message_length"))
     )
 
 
@@ -79,13 +79,17 @@ def channel_subscriber_counts(subscriptions: DataFrame, channels: DataFrame) ->
     )
 
 
+#: The clock hour of a time without a zone; truncating through a zoned time would move hours at clock changes.
+HOUR_START = "timestamp - make_dt_interval(0, 0, minute(timestamp), extract(SECOND FROM timestamp))"
+
+
 def hourly_chat_volume(messages: DataFrame) -> DataFrame:
     """Distinct messages per chat and clock hour of their own time; rows without a time are left out."""
     return (
         messages.where(F.col("timestamp").isNotNull())
         .select("message_id", "chat_id", "timestamp")
         .dropDuplicates(["message_id"])
-        .groupBy("chat_id", F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz").alias("hour_start"))
+        .groupBy("chat_id", F.expr(HOUR_START).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("message_count"))
     )
 

@@ -5,11 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(name: str) -> str:
-    """A sample dataset folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

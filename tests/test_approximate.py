@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from castlake.plans import analytics, insights
 from castlake.sources.tables import read_tables
-from conftest import data_dir
+from support import data_dir
 
 
 @pytest.fixture(scope="module")

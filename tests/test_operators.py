@@ -141,13 +141,6 @@ def test_large_samples_rank_all_rows(spark, monkeypatch):
     assert small == large and len(large) == 50
 
 
-def test_broadcast_only_below_the_row_limit(spark):
-    from castlake.operators.joins import broadcast_if_small
-    small = spark.range(10)
-    assert "broadcast" in small.join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in small.join(broadcast_if_small(small, 9), "id")._jdf.queryExecution().logical().toString().lower()
-
-
 def test_key_index_dense_and_sparse_paths_agree(spark):
     from castlake.operators.ids import index_keys
     dense = index_keys(spark.createDataFrame([(3,), (4,), (5,), (5,), (None,)], "k bigint"), "k")

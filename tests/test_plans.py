@@ -3,7 +3,7 @@
 import pytest
 
 from castlake.plans import reports
-from conftest import data_dir
+from support import data_dir
 
 
 def plan(df) -> str:

@@ -9,7 +9,7 @@ import pytest
 from castlake.plans import jobs, reports
 from castlake.plans.reference_sql import available, reference_sql
 from castlake.streaming import live_counts
-from conftest import data_dir
+from support import data_dir
 from support import assert_same_rows, duck
 
 RUNS = {
