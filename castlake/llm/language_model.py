@@ -133,6 +133,15 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), kind)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys by their steps, which are small and compress well."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * 5
     types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
@@ -209,11 +218,11 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
             keys, counts = add_up(*(np.concatenate(x) for x in zip(*pieces)))
             if kind == _GRAM:
                 low = add_up(keys[counts > 0] & _mask(SHARED_ORDER + 1), counts[counts > 0])
-                rows.append((_LOW, int(b) % 16, int(b), _pack(low[0]), _pack(low[1])))
+                rows.append((_LOW, int(b) % 16, int(b), _pack_keys(low[0]), _pack(low[1])))
             part = _part(kind, keys, parts)
             for p in np.unique(part).tolist():
                 here = part == p
-                rows.append((kind, int(even[p]), int(b), _pack(keys[here]), _pack(counts[here])))
+                rows.append((kind, int(even[p]), int(b), _pack_keys(keys[here]), _pack(counts[here])))
         yield _batch(rows)
 
     counted = dealt.repartition(parts, "block").select("block", "text", "held_out").mapInArrow(count, _COUNTS).checkpoint()
@@ -222,12 +231,12 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
         total = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for keys, counts in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist()):
-                total = add_up(*map(np.concatenate, zip(total, (_unpack(keys, np.uint64), _unpack(counts, np.int64)))))
-        yield _batch([(_LOW, 0, 0, _pack(total[0]), _pack(total[1]))])
+                total = add_up(*map(np.concatenate, zip(total, (_unpack_keys(keys), _unpack(counts, np.int64)))))
+        yield _batch([(_LOW, 0, 0, _pack_keys(total[0]), _pack(total[1]))])
 
     # At most 16 tables of 256^3 counts, and some ten thousand counts for ordinary text.
     low = counted.where(F.col("kind") == _LOW).repartition(16, "part").mapInArrow(merge_low, _COUNTS).collect()
-    keys = np.concatenate([_unpack(r["keys"], np.uint64) for r in low] or [np.zeros(0, np.uint64)])
+    keys = np.concatenate([_unpack_keys(r["keys"]) for r in low] or [np.zeros(0, np.uint64)])
     counts = np.concatenate([_unpack(r["counts"], np.int64) for r in low] or [np.zeros(0, np.int64)])
     shared = build_levels(keys, counts, SHARED_ORDER, 0, [])
 
@@ -237,7 +246,7 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
             for kind, part, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 groups[kind, part].append(row)
         for (kind, part), rows in groups.items():
-            keys = [_unpack(k, np.uint64) for _, k, _ in rows]
+            keys = [_unpack_keys(k) for _, k, _ in rows]
             every, totals = add_up(np.concatenate(keys), np.concatenate([_unpack(c, np.int64) for _, _, c in rows]))
             values = totals
             if kind == _GRAM:
@@ -246,7 +255,7 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
                 values = log10_probability(every, levels).astype(np.float32)
             else:
                 yield _batch([(_TOTALS, part, -1, b"", np.array([totals.sum(), (totals > 0).sum()]).tobytes())])
-            yield _batch([(kind, part, b, _pack(k), _pack(values[np.searchsorted(every, k)])) for (b, _, _), k in zip(rows, keys)])
+            yield _batch([(kind, part, b, _pack_keys(k), _pack(values[np.searchsorted(every, k)])) for (b, _, _), k in zip(rows, keys)])
 
     valued = counted.where(F.col("kind") != _LOW).repartition(parts, "part").mapInArrow(value, _COUNTS).checkpoint()
     n_tokens = n_distinct = 0
@@ -259,7 +268,7 @@ def score_documents(docs: DataFrame, held_out: Column, blocks: int | None = None
         kinds = model.column("kind").to_numpy()
         for kind in (_GRAM, _WORD):
             here = model.filter(pa.array(kinds == kind))
-            keys = np.concatenate([_unpack(k, np.uint64) for k in here.column("keys").to_pylist()] or [np.zeros(0, np.uint64)])
+            keys = np.concatenate([_unpack_keys(k) for k in here.column("keys").to_pylist()] or [np.zeros(0, np.uint64)])
             kept = np.float32 if kind == _GRAM else np.int64
             values = [_unpack(v, kept) for v in here.column("counts").to_pylist()]
             tables[kind] = pd.Index(keys), np.concatenate(values or [np.zeros(0)])
