@@ -76,6 +76,15 @@ class ToxicityModel:
         return pd.Series(sigmoid(total))
 
 
+def _present(texts: pd.Series, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text number, feature) once for each n-gram that a text holds, a few texts at a time."""
+    for first, part in slices(texts):
+        found = [owner.astype(np.int64) << bits | feature for owner, feature in char_ngrams(part, bits)]
+        if found:
+            keys = np.unique(np.concatenate(found))
+            yield (keys >> bits) + first, keys & ((1 << bits) - 1)
+
+
 def fit(labelled: DataFrame, max_rows: int = 4000, bits: int = 20, penalty: float = 1e-3) -> ToxicityModel:
     """Learn from rows (text, label), label 1 for toxic and 0 for not.
 
@@ -88,24 +97,19 @@ def fit(labelled: DataFrame, max_rows: int = 4000, bits: int = 20, penalty: floa
     picked = labelled.where(F.col("label").isNotNull()).select(F.coalesce("text", F.lit("")).alias("text"), "label")
     rows = picked.orderBy(F.xxhash64("text"), "text", "label").limit(max_rows).toPandas()
     size, labels = 1 << bits, rows["label"].to_numpy(np.int64)
-    keys = [np.zeros(0, np.int64)]
-    for first, part in slices(rows["text"]):
-        found = [(owner.astype(np.int64) + first) << bits | feature for owner, feature in char_ngrams(part, bits)]
-        keys.append(np.unique(np.concatenate(found)) if found else keys[0])
-    keys = np.concatenate(keys)
-    owner, feature = keys >> bits, keys & (size - 1)
-    toxic = np.bincount(feature, labels[owner], minlength=size)
-    clean = np.bincount(feature, minlength=size) - toxic
+    toxic, clean = np.zeros(size), np.zeros(size)
+    for owner, feature in _present(rows["text"], bits):
+        toxic += np.bincount(feature, labels[owner], minlength=size)
+        clean += np.bincount(feature, 1 - labels[owner], minlength=size)
     n_toxic, n_clean = labels.sum(), len(labels) - labels.sum()
     ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
     expected = (toxic + clean) * n_toxic / max(1, len(labels))
     surprise = np.abs(toxic - expected) / np.sqrt(expected + 1)
     kept = surprise > 3
-    use = kept[feature]
     columns = np.cumsum(kept) - 1
-    weights, bias = fit_logistic(
-        ratio[feature[use]], columns[feature[use]], owner[use], labels, int(kept.sum()), penalty
-    )
+    entries = [(owner[kept[feature]], feature[kept[feature]]) for owner, feature in _present(rows["text"], bits)]
+    owner, feature = (np.concatenate(x) for x in zip(*entries)) if entries else (np.zeros(0, np.int64),) * 2
+    weights, bias = fit_logistic(ratio[feature], columns[feature], owner, labels, int(kept.sum()), penalty)
     scaled = np.zeros(size, np.float32)
     scaled[kept] = weights * ratio[kept]
     return ToxicityModel(scaled, bias)
