@@ -32,6 +32,10 @@ SIDE_NAMES = re.compile(
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
 
 
+#: A tag that a truncated page breaks off in.
+_CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*$")
+
+
 class _Blocks(HTMLParser):
     """Collects the text of each block with its tag path; leaves out elements that never hold main text."""
 
@@ -138,7 +142,7 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -
 def main_text(html: str | None) -> str:
     """The article of one page; blocks are joined by a space. Pages without text give an empty string."""
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
     parser.flush()
     blocks = parser.blocks

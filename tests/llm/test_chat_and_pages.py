@@ -27,8 +27,8 @@ def test_texts_come_back_and_only_assistant_text_is_learned(spark):
 
 
 def test_attachments_become_numbered_placeholders(spark):
-    parts = "array(struct('text' kind, 'see ' text, null ref, 0D units), struct('image', null, 'a.png', 2D), struct('audio', null, 'b.wav', 4D))"
-    turns = spark.range(1).selectExpr("id conv_id", "0 turn", "'user' role", f"{parts} parts")
+    parts = [("text", "see ", None, None), ("image", None, "a.png", 2.0), ("audio", None, "b.wav", 4.0)]
+    turns = spark.createDataFrame([(0, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART_TYPE}>")
     row = chat.format_conversations(turns).first()
     assert row.formatted == "<|turn:user|>see <|image:1|><|audio:2|><|end|>\n"
     assert [(a.kind, a.ref, a.tokens) for a in row.attachments] == [("image", "a.png", 512), ("audio", "b.wav", 100)]
