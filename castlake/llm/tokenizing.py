@@ -10,7 +10,6 @@ import re
 import numpy as np
 
 _WORD_START = re.compile(r" (?=\S)")
-_ODD_SPACE = re.compile(r" (?:\s|$)")
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -71,11 +70,17 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
-        words = [_WORD_START.split(t) if _ODD_SPACE.search(t) else t.split(" ") for t in texts]
+        words = [t.split(" ") for t in texts]
         heads = [w.pop(0) for w in words]
-        new_heads = list(set(heads) - self.first.keys())
+        new = set().union(*words) - self.later.keys()
+        odd = {w for w in new if not w or w[0].isspace()}  # spaces in a row belong together
+        if odd:
+            for i, text in enumerate(texts):
+                if not odd.isdisjoint(words[i]):
+                    heads[i], *words[i] = _WORD_START.split(text)
+            new = set().union(*words) - self.later.keys()
+        new, new_heads = list(new), list(set(heads) - self.first.keys())
         self.first.update(zip(new_heads, self._ids(new_heads)))
-        new = list(set().union(*words) - self.later.keys())
         for i in range(0, len(new), 200):
             self.later.update(zip(new[i : i + 200], self._later_ids(new[i : i + 200])))
         known = self.later.__getitem__
