@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castlake.functions.dates import DateLike
 from castlake.operators import integrity
-from castlake.plans import analytics, insights
+from castlake.plans import analytics, insights, relations
 from castlake.sources.tables import read_tables, scan_table
 
 # Standard report settings: the display name shared by the most users, the
@@ -183,6 +183,19 @@ def approx_top_games(spark: SparkSession, root: str, k: int = REPORT_TOP_K) -> D
     return insights.approx_top_games(_t(spark, root, "games", "stream_games"), k)
 
 
+def stream_game_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return relations.overlapping_games(scan_table(spark, root, "stream_games"))
+
+
+def late_message_report(spark: SparkSession, root: str, as_of: DateLike = REPORT_AS_OF) -> DataFrame:
+    return relations.late_messages(scan_table(spark, root, "messages"), as_of)
+
+
+def channel_retention(spark: SparkSession, root: str, months: int = 3, as_of: DateLike = REPORT_AS_OF) -> DataFrame:
+    changes = spark.read.parquet(f"{root}/subscription_changes.parquet")
+    return relations.channel_retention(scan_table(spark, root, "subscriptions"), changes, months, as_of)
+
+
 # Integrity checks over the eight tables.
 
 

@@ -2,8 +2,9 @@
 
 Arriving rows are read from Parquet files with the table's declared schema.
 Repeated deliveries of a row are dropped by id with streaming
-deduplication, whose state lives in the checkpoint; the counts are then
-streaming aggregations joined to static parent tables.
+deduplication, whose state lives in the checkpoint. Rows are counted by the id
+they carry; names are joined to the counts when the published table is read, so
+a busy chat or channel never meets a join row by row.
 
 No event-time watermark is used: rows can arrive weeks late and a few carry
 times years in the future, and a watermark driven by such times would drop
@@ -46,15 +47,23 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigg
     return reader.parquet(source)
 
 
-def channel_message_counts(messages: DataFrame, chats: DataFrame, channels: DataFrame) -> DataFrame:
-    """Distinct messages per channel name across its chats (streaming aggregate)."""
+def chat_message_counts(messages: DataFrame) -> DataFrame:
+    """Distinct messages per chat (streaming aggregate)."""
     return (
         messages.select("message_id", "chat_id")
         .dropDuplicates(["message_id"])
-        .join(chats.select("chat_id", "channel_id"), "chat_id")
+        .groupBy("chat_id")
+        .agg(F.count(F.lit(1)).alias("message_count"))
+    )
+
+
+def channel_message_counts(per_chat: DataFrame, chats: DataFrame, channels: DataFrame) -> DataFrame:
+    """Messages per channel name, from the published counts of :func:`chat_message_counts`."""
+    return (
+        per_chat.join(chats.select("chat_id", "channel_id"), "chat_id")
         .join(channels.select("channel_id", "channel_name"), "channel_id")
         .groupBy("channel_name")
-        .agg(F.count(F.lit(1)).alias("message_count"))
+        .agg(F.sum("message_count").alias("message_count"))
     )
 
 
@@ -68,17 +77,25 @@ def chat_avg_message_length(messages: DataFrame) -> DataFrame:
     )
 
 
-def channel_subscriber_counts(subscriptions: DataFrame, channels: DataFrame) -> DataFrame:
-    """Distinct subscriptions per channel name (streaming aggregate)."""
+def subscription_counts(subscriptions: DataFrame) -> DataFrame:
+    """Distinct subscriptions per channel id (streaming aggregate)."""
     return (
         subscriptions.select("subscription_id", "channel_id")
         .dropDuplicates(["subscription_id"])
-        .join(channels.select("channel_id", "channel_name"), "channel_id")
-        .groupBy("channel_name")
+        .groupBy("channel_id")
         .agg(F.count(F.lit(1)).alias("subscriber_count"))
     )
 
 
+def channel_subscriber_counts(per_channel: DataFrame, channels: DataFrame) -> DataFrame:
+    """Subscriptions per channel name, from the published counts of :func:`subscription_counts`."""
+    return (
+        per_channel.join(channels.select("channel_id", "channel_name"), "channel_id")
+        .groupBy("channel_name")
+        .agg(F.sum("subscriber_count").alias("subscriber_count"))
+    )
+
+
 #: The clock hour of a time without a zone; truncating through a zoned time would move hours at clock changes.
 HOUR_START = "timestamp - make_dt_interval(0, 0, minute(timestamp), extract(SECOND FROM timestamp))"
 
@@ -149,12 +166,9 @@ def _run_counts(spark: SparkSession, counts: DataFrame, keys: list[str], values:
 
 
 def run_channel_message_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = channel_message_counts(
-        read_stream(spark, stream_source(root, "messages"), "messages"),
-        scan_table(spark, root, "chats"),
-        scan_table(spark, root, "channels"),
-    )
-    return _run_counts(spark, counts, ["channel_name"], ["message_count"], "stream-channel-messages")
+    counts = chat_message_counts(read_stream(spark, stream_source(root, "messages"), "messages"))
+    per_chat = _run_counts(spark, counts, ["chat_id"], ["message_count"], "stream-channel-messages")
+    return channel_message_counts(per_chat, scan_table(spark, root, "chats"), scan_table(spark, root, "channels"))
 
 
 def run_chat_avg_message_length(spark: SparkSession, root: str) -> DataFrame:
@@ -163,11 +177,9 @@ def run_chat_avg_message_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_channel_subscriber_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = channel_subscriber_counts(
-        read_stream(spark, stream_source(root, "subscriptions"), "subscriptions"),
-        scan_table(spark, root, "channels"),
-    )
-    return _run_counts(spark, counts, ["channel_name"], ["subscriber_count"], "stream-channel-subscribers")
+    counts = subscription_counts(read_stream(spark, stream_source(root, "subscriptions"), "subscriptions"))
+    per_channel = _run_counts(spark, counts, ["channel_id"], ["subscriber_count"], "stream-channel-subscribers")
+    return channel_subscriber_counts(per_channel, scan_table(spark, root, "channels"))
 
 
 def run_hourly_chat_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("users", "channels", "chats", "games", "streams", "messages", "subscriptions", "stream_games")
+TABLES = ("users", "channels", "chats", "games", "streams", "messages", "subscriptions", "stream_games", "subscription_changes")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -33,18 +33,19 @@ def test_counts_survive_restart_with_repeats_and_late_rows(spark, scratch):
 
     def run():
         stream = L.read_stream(spark, _files(src), "messages", max_files_per_trigger=1)
-        q = L.publish_updates(L.channel_message_counts(stream, t["chats"], t["channels"]), out, ck)
+        q = L.publish_updates(L.chat_message_counts(stream), out, ck)
         q.awaitTermination()
 
+    def counts():
+        per_chat = L.read_published(spark, out, ["chat_id"], ["message_count"])
+        return sorted(tuple(r) for r in L.channel_message_counts(per_chat, t["chats"], t["channels"]).collect())
+
     run()
-    assert sorted(tuple(r) for r in L.read_published(spark, out, ["channel_name"], ["message_count"]).collect()) == [
-        ("Alpha", 3), ("Beta", 1)
-    ]
+    assert counts() == [("Alpha", 3), ("Beta", 1)]
     run()  # restart with nothing new: no change
     _arrive(spark, src, 2, third)
     run()
-    got = sorted(tuple(r) for r in L.read_published(spark, out, ["channel_name"], ["message_count"]).collect())
-    assert got == [("Alpha", 4), ("Beta", 2)]
+    assert counts() == [("Alpha", 4), ("Beta", 2)]
 
 
 def test_hourly_volume_counts_late_and_future_rows(spark, scratch):
@@ -79,11 +80,12 @@ def test_subscriber_counts_and_average_length(spark, scratch):
     rows = [tuple(r) for r in t["subscriptions"].collect()]
     spark.createDataFrame(rows + rows[:1], SPECS["subscriptions"].schema).write.parquet(f"{subs_src}/part=000")
     q = L.publish_updates(
-        L.channel_subscriber_counts(L.read_stream(spark, f"{subs_src}/part=*", "subscriptions"), t["channels"]),
+        L.subscription_counts(L.read_stream(spark, f"{subs_src}/part=*", "subscriptions")),
         f"{scratch}/subs_out", f"{scratch}/subs_ck",
     )
     q.awaitTermination()
-    got = sorted(tuple(r) for r in L.read_published(spark, f"{scratch}/subs_out", ["channel_name"], ["subscriber_count"]).collect())
+    per_channel = L.read_published(spark, f"{scratch}/subs_out", ["channel_id"], ["subscriber_count"])
+    got = sorted(tuple(r) for r in L.channel_subscriber_counts(per_channel, t["channels"]).collect())
     assert got == [("Alpha", 3), ("Gamma", 1)]
     msg_src = f"{scratch}/msgs"
     _arrive(spark, msg_src, 0, [(1, 100, 1, "hi", T), (2, 100, 1, "привет", T), (3, 200, 1, None, T)])
