@@ -14,10 +14,15 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def labelled_documents(spark: SparkSession, root: str, label: str) -> DataFrame:
-    """Rows (doc_id, text, label) of the documents that people have labelled."""
-    labels = _table(spark, root, "labels").select("doc_id", F.col(label).alias("label"))
-    return _table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+def labelled_documents(spark: SparkSession, root: str, label: str, max_labels: int = 10_000) -> DataFrame:
+    """Rows (doc_id, text, label) of documents that people have labelled, for training.
+
+    At most `max_labels` labels are used, picked by a hash of the id, so that
+    they can be broadcast and no text is shuffled.
+    """
+    labels = _table(spark, root, "labels").select("doc_id", F.col(label).alias("label")).where("label is not null")
+    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labels)
+    return _table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def _remainder(n: int) -> Column:
