@@ -100,10 +100,9 @@ def user_activity_summary(t: Tables) -> DataFrame:
 def genre_popularity(t: Tables) -> DataFrame:
     """Per genre as stored: catalogue size, games played, links and distinct broadcasts.
 
-    The games catalogue is a fixed-size list (it does not grow with the
-    platform's activity), so, after a size check, it is broadcast to the
-    deduplicated links; the links are then never shuffled by game, whose
-    hottest key holds a large share of rows.
+    Links are counted per game before they meet the catalogue. Adaptive
+    execution broadcasts the catalogue to the links where it measures it as
+    small, and splits the hottest games otherwise.
     """
     games = t["games"].select("game_id", "genre")
     links = t["stream_games"].select("stream_id", "game_id").distinct()
