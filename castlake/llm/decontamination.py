@@ -37,6 +37,11 @@ def edit_distance(a: list[int], b: list[int], most: int) -> int:
     return min(row[-1], most + 1)
 
 
+def caseless_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words without punctuation and case, in any alphabet, and where each text's words begin."""
+    return hash_words([(t or "").casefold() for t in texts], SPACES + PUNCTUATION)
+
+
 @dataclass(frozen=True)
 class Walks:
     """Some repetitions at once: the places of each walk that make up its key, and the seeds of their random steps."""
@@ -64,7 +69,7 @@ class Index:
         self.share = share
         self.by_length: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
         for item_id, text in items:
-            words, _ = hash_words([text], SPACES + PUNCTUATION)
+            words, _ = caseless_words([text])
             if len(words):
                 self.by_length[len(words)].append((item_id, words))
         self.vocabulary = np.unique(np.concatenate([w for v in self.by_length.values() for _, w in v] or [np.zeros(0, np.uint64)]))
@@ -114,7 +119,7 @@ class Index:
         All but the allowed number of such a window's words come from items
         of its length, and so do its rarer words.
         """
-        words, cuts = hash_words(texts, SPACES + PUNCTUATION)
+        words, cuts = caseless_words(texts)
         place = np.searchsorted(self.vocabulary, words)
         place[self.vocabulary[np.minimum(place, len(self.vocabulary) - 1)] != words] = len(self.vocabulary)
         for length, members in self.member.items():

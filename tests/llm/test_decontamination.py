@@ -45,6 +45,12 @@ def test_target_recall_on_random_edits():
     assert found >= 0.97 * 150
 
 
+def test_letters_of_any_alphabet_match_without_case():
+    text = "la canción del niño español cayó aquí después straße größe привет мир"
+    for item, document in ((text, text.upper()), (text.upper(), text)):
+        assert Index([(1, item)], 0, 0.99).search([document])[0] == [{"item_id": 1, "start_word": 0, "n_words": 12, "edits": 0}]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
