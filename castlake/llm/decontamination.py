@@ -4,7 +4,8 @@ A random walk over the words of a text (the CGK embedding) turns few word edits
 into few differing places. Places of the walk are sampled as hash keys, for the
 items and for item-sized windows of the documents; each repetition walks and
 samples anew, until edited copies of the items would be found as often as asked
-for. Windows that share a key with an item are verified by exact edit distance.
+for. Around each window that shares a key with an item, the stretch with the
+least edit distance to the item is the passage.
 """
 
 from __future__ import annotations
@@ -23,18 +24,24 @@ from castlake.llm.words import PUNCTUATION, SPACES, hash_words, in_slices, mix
 MATCH_TYPE = "array<struct<item_id:long,start_word:int,n_words:int,edits:int>>"
 
 
-def edit_distance(a: list[int], b: list[int], most: int) -> int:
-    """Words to insert, delete or replace to turn a into b; most + 1 if more are needed."""
-    if a == b:
-        return 0
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        before, row[0] = row[0], i
-        for j, y in enumerate(b, 1):
-            before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
-        if min(row) > most:
-            return most + 1
-    return min(row[-1], most + 1)
+def closest_stretches(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each row, the stretch of `texts` that the fewest word edits turn into the row of `items`.
+
+    Gives edits, inserted or deleted words among them, start and end. Of equally
+    close stretches, the one with the fewest insertions and deletions counts,
+    then the first.
+    """
+    edit, shift = 1 << 42, 1 << 21  # edits, shifts and start in one number, which adds up and compares as a whole
+    at = np.arange(texts.shape[1] + 1)
+    skipped = at * (edit + shift)
+    cost = np.repeat(at[None], len(texts), axis=0)
+    for word in items.T:
+        step = cost + (edit + shift)
+        np.minimum(step[:, 1:], cost[:, :-1] + (texts != word[:, None]) * edit, out=step[:, 1:])
+        cost = np.minimum.accumulate(step - skipped, axis=1) + skipped
+    end = cost.argmin(axis=1)
+    least = cost[np.arange(len(cost)), end]
+    return least // edit, least % edit // shift, least % shift, end
 
 
 def caseless_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,20 +94,23 @@ class Index:
             self.walks[length] = self._repeat(length, entries, recall)
 
     def _repeat(self, length: int, entries: list[tuple[int, np.ndarray]], recall: float) -> list:
-        """Add repetitions until `recall` of simulated copies with as many edits as are allowed share a key."""
+        """Add repetitions until `recall` of simulated copies with as many edits as are allowed share a key.
+
+        This holds for copies with insertions, deletions or replacements only as well as for mixed ones.
+        """
         rng = np.random.default_rng(length)
-        copies, origin = [], rng.integers(0, len(entries), 200)
-        for o in origin:
+        copies, origin = [], rng.integers(0, len(entries), 800)
+        for number, o in enumerate(origin):
             words = entries[o][1].tolist()
             for _ in range(self.edits(length)):
-                kind, place = rng.integers(0, 3), int(rng.integers(0, len(words))) if words else 0
+                kind, place = number % 4 if number % 4 < 3 else rng.integers(0, 3), int(rng.integers(0, len(words))) if words else 0
                 new = [int(rng.integers(1, 2**62))]
                 words[place : place + (kind != 0)] = [] if kind == 1 else new
             copies.append(np.array((words + rng.integers(1, 2**62, length).tolist())[:length], np.uint64))
         flat, starts = np.concatenate(copies), np.arange(len(copies)) * length
         items, item_starts = np.concatenate([w for _, w in entries]), np.arange(len(entries)) * length
         walks, found, last = [], np.zeros(len(copies), bool), max(2, 3 * length // 2)
-        while found.mean() < recall:
+        while found.reshape(-1, 4).mean(axis=0).min() < recall:
             places = np.zeros((8, last), bool)
             for repetition in places:
                 repetition[rng.choice(last, size=2, replace=False)] = True
@@ -117,9 +127,12 @@ class Index:
         """(length, text number, start, words) of all windows that an item may be close to.
 
         All but the allowed number of such a window's words come from items
-        of its length, and so do its rarer words.
+        of its length, and so do its rarer words. A window may reach past the
+        end of its text by as many words as may be missing there. Its words come
+        with as many on either side as may be added; blanks stand outside the text.
         """
         words, cuts = caseless_words(texts)
+        words = np.append(words, np.zeros(self.edits(max(self.by_length)), np.uint64))
         place = np.searchsorted(self.vocabulary, words)
         place[self.vocabulary[np.minimum(place, len(self.vocabulary) - 1)] != words] = len(self.vocabulary)
         for length, members in self.member.items():
@@ -129,11 +142,13 @@ class Index:
             for member, least in members:
                 known = np.concatenate([[0], np.cumsum(member[place], dtype=np.int32)])
                 close &= known[length:] - known[:-length] >= least
-            starts = np.flatnonzero(close)
+            starts, edits = np.flatnonzero(close[: cuts[-1]]), self.edits(length)
             text = np.searchsorted(cuts, starts, side="right") - 1
-            starts, text = (x[starts + length <= cuts[text + 1]] for x in (starts, text))
+            starts, text = (x[starts + length <= cuts[text + 1] + edits] for x in (starts, text))
             if len(starts):
-                yield length, text + first, starts - cuts[text], words[starts[:, None] + np.arange(length)]
+                around = starts[:, None] + np.arange(-edits, length + edits)
+                inside = (around >= cuts[text][:, None]) & (around < cuts[text + 1][:, None])
+                yield length, text + first, starts - cuts[text], np.where(inside, words[np.where(inside, around, 0)], np.uint64(0))
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text, its closest passage to each item within the allowed edits."""
@@ -144,32 +159,38 @@ class Index:
         for first, part in in_slices(texts):
             for length, *window in self._windows(part, first):
                 waiting[length].append(window)
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
         for length, windows in waiting.items():
             text, start, words = (np.concatenate(x) for x in zip(*windows))
-            items, limit, pairs = self.by_length[length], self.edits(length), set()
+            entries, limit, pairs = self.by_length[length], self.edits(length), set()
+            width = words.shape[1]
             for block in range(0, len(text), 20_000):
                 part = words[block : block + 20_000]
                 for walk, item_keys in self.walks[length]:
-                    for keys, known in zip(walk.keys(part.ravel(), np.arange(len(part)) * length, length), item_keys):
+                    for keys, known in zip(walk.keys(part.ravel(), np.arange(len(part)) * width + limit, length), item_keys):
                         for i in np.flatnonzero(np.isin(keys, known)).tolist():
                             pairs.update((block + i, item) for item in np.flatnonzero(known == keys[i]).tolist())
-            for i, item in pairs:
-                edits = edit_distance(words[i].tolist(), items[item][1].tolist(), limit)
-                if edits <= limit:
-                    spot, found = (int(text[i]), items[item][0]), (edits, int(start[i]), length)
+            candidates, items = np.array(sorted(pairs), np.int64).reshape(-1, 2), np.array([w for _, w in entries])
+            rows = max(1, 500_000 // width)
+            for window, item in (candidates[i : i + rows].T for i in range(0, len(candidates), rows)):
+                edits, shifts, begin, end = closest_stretches(items[item], words[window])
+                for i in np.flatnonzero(edits <= limit).tolist():
+                    w = window[i]
+                    left = words[w].nonzero()[0]  # a blank in place of a missing word is no part of the passage
+                    a, b = max(int(begin[i]), int(left[0])), min(int(end[i]), int(left[-1]) + 1)
+                    spot, found = (int(text[w]), entries[item[i]][0]), (int(edits[i]), int(shifts[i]), int(start[w]) + a - limit, b - a)
                     best[spot] = min(best.get(spot, found), found)
-        for (text_at, item_id), (edits, at, length) in sorted(best.items()):
-            out[text_at].append({"item_id": item_id, "start_word": at, "n_words": length, "edits": edits})
+        for (text_at, item_id), (edits, _, at, n_words) in sorted(best.items()):
+            out[text_at].append({"item_id": item_id, "start_word": at, "n_words": n_words, "edits": edits})
         return out
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, recall: float = 0.99, block: int = 5000) -> DataFrame:
     """Add `passages` to every document: the benchmark items it holds, with place, length in words and edits.
 
-    A passage is a window with as many words as the item from which it differs
-    by at most `share` of them (words are compared without case and
-    punctuation). Whole texts are searched. Items are looked up `block` at a
+    A passage is a stretch of words that becomes the item when at most `share`
+    of the item's number of words are inserted, deleted or replaced (words are
+    compared without case and punctuation). Whole texts are searched. Items are looked up `block` at a
     time, each block in a column of its own, so a task never holds more than
     one block's index per column whatever the size of the benchmark. Null or
     empty texts and items match nothing; repeated items are reported once per

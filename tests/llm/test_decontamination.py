@@ -1,14 +1,31 @@
 import random
 
-from castlake.llm.decontamination import Index, benchmark_passages, edit_distance
+import numpy as np
+import pytest
+
+from castlake.llm.decontamination import Index, benchmark_passages, closest_stretches
 
 
 def sentence(rng, n):
     return [f"{rng.choice('abcdefgh')}{rng.randrange(900)}" for _ in range(n)]
 
 
-def test_edit_distance():
-    assert [edit_distance(list("kitten"), list("sitting"), 5), edit_distance([1, 2], [1, 2], 0), edit_distance([1], [2, 3], 1)] == [3, 0, 2]
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_closest_stretch_is_the_best_of_all():
+    assert [edit_distance("kitten", "sitting"), edit_distance([1, 2], [1, 2]), edit_distance([1], [2, 3])] == [3, 0, 2]
+    rng = np.random.default_rng(1)
+    items, texts = rng.integers(1, 4, (60, 5)), rng.integers(1, 4, (60, 9))
+    for item, text, edits, _, start, end in zip(items, texts, *closest_stretches(items, texts)):
+        assert edits == min(edit_distance(item, text[a:b]) for a in range(10) for b in range(a, 10))
+        assert edits == edit_distance(item, text[start:end])
 
 
 def test_edited_passages_are_found_and_others_left_alone(spark):
@@ -45,6 +62,22 @@ def test_target_recall_on_random_edits():
     assert found >= 0.97 * 150
 
 
+@pytest.mark.parametrize("before, after", [(0, 0), (40, 40)])
+@pytest.mark.parametrize("kind", ["insert", "delete", "replace", "any"])
+def test_target_recall_with_words_inserted_and_deleted(kind, before, after):
+    rng = random.Random(5)
+    items = [(i, sentence(rng, 30)) for i in range(30)]
+    index, found = Index([(i, " ".join(w)) for i, w in items], 0.2, 0.99), 0
+    for i, item in items * 10:
+        words = list(item)
+        for _ in range(6):
+            edit, place = rng.choice(["insert", "delete", "replace"]) if kind == "any" else kind, rng.randrange(len(words))
+            words[place : place + (edit != "insert")] = [] if edit == "delete" else [f"new{rng.randrange(10**6)}"]
+        text = " ".join(sentence(rng, before) + words + sentence(rng, after))
+        found += any(m["item_id"] == i and m["edits"] <= 6 for m in index.search([text])[0])
+    assert found >= 0.97 * 300
+
+
 def test_letters_of_any_alphabet_match_without_case():
     text = "la canción del niño español cayó aquí después straße größe привет мир"
     for item, document in ((text, text.upper()), (text.upper(), text)):
