@@ -19,7 +19,7 @@ INLINE = frozenset(
 )
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 NEVER_TEXT = frozenset(
-    "head script style noscript template svg math iframe object canvas nav footer aside form button select textarea dialog "
+    "head script style noscript template svg math iframe object canvas nav footer aside button select textarea dialog "
     "menu title".split()
 )
 MAIN = frozenset(("article", "main"))
@@ -29,6 +29,7 @@ SIDE_NAMES = re.compile(
     r"comments?|replies|respond|disqus|sidebars?|menus?|nav(bar|igation)?|breadcrumbs?|footers?|masthead|share|sharing|"
     r"social|related|recommended|newsletter|subscribe|signup|popups?|modals?|overlay|pagination|pager|widgets?)$"
 )
+REPLIES = frozenset("comment comments comment-body replies reply respond disqus".split())
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
 
 
@@ -37,21 +38,24 @@ _CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*$")
 
 
 class _Blocks(HTMLParser):
-    """Collects the text of each block with its tag path; leaves out elements that never hold main text."""
+    """Collects the text of each block with its tag path; leaves out elements that never hold main text.
+
+    Each piece of text comes with the side names around it: classes, ids, roles
+    and forms that mostly, but not always, stand for something beside the main text.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, hidden, number of the element
+        self.open: list[tuple[str, bool, int, frozenset[str]]] = []  # tag, hidden, number of the element, side names
         self.count = 0
-        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []
-        self.text: list[str] = []
+        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], list[tuple[str, frozenset[str]]]]] = []
+        self.text: list[tuple[str, frozenset[str]]] = []
 
     def flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text = []
-        if text:
+        pieces, self.text = self.text, []
+        if any(text.strip() for text, _ in pieces):
             inner = [x for x in self.open if x[0] not in INLINE]
-            self.blocks.append((tuple(x[0] for x in inner), tuple(x[2] for x in inner), text))
+            self.blocks.append((tuple(x[0] for x in inner), tuple(x[2] for x in inner), pieces))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE and tag != "br":
@@ -68,21 +72,28 @@ class _Blocks(HTMLParser):
                 if self.open[i][0] not in INLINE and self.open[i][0] not in CLOSES_ITSELF:
                     break
         names = {k: v or "" for k, v in attrs}
-        words = re.split(r"[\s_-]+", f"{names.get('class', '')} {names.get('id', '')}".lower())
-        inside_main = any(t in MAIN for t, _, _ in self.open)
+        classes = f"{names.get('class', '')} {names.get('id', '')}".lower().split()
+        role = names.get("role", "").lower()
+        inside_main = any(x[0] in MAIN for x in self.open)
         hidden = (
             bool(self.open and self.open[-1][1])
             or tag in NEVER_TEXT
             or (tag == "header" and not inside_main)
             or "hidden" in names
-            or names.get("role", "").lower() in SIDE_ROLES
-            or (tag not in ("html", "body", *MAIN) and any(map(SIDE_NAMES.match, words)))
-            or (tag == "article" and any(w in ("comment", "comments", "reply") for w in words))
         )
+        side = set(self.open[-1][3]) if self.open else set()
+        if tag not in MAIN:
+            side.update(c for c in classes if all(map(SIDE_NAMES.match, re.split("[_-]+", c))))
+        elif tag == "article":
+            side.update(REPLIES.intersection(classes))
+        if role in SIDE_ROLES:
+            side.add(role)
+        if tag == "form":
+            side.add(tag)
         if tag in ("html", "body"):
-            hidden = False
+            hidden, side = False, set()
         self.count += 1
-        self.open.append((tag, hidden, self.count))
+        self.open.append((tag, hidden, self.count, frozenset(side)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,7 +110,32 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
-            self.text.append(data)
+            self.text.append((data, self.open[-1][3] if self.open else frozenset()))
+
+
+def without_sides(blocks: list[tuple[tuple[str, ...], tuple[int, ...], list[tuple[str, frozenset[str]]]]]) -> list:
+    """The blocks with their text, less what stands under side names.
+
+    A name that covers half of the page's text, or half of the text in article
+    and main elements, names a wrapper on this page and hides nothing. Replies to
+    an article do not count for this, however long they are.
+    """
+    pieces = [(len(text.strip()), bool(MAIN & set(path)), side) for path, _, part in blocks for text, side in part]
+    if any(n and main and not side & REPLIES for n, main, side in pieces):
+        pieces = [x for x in pieces if not x[2] & REPLIES]
+    wrappers: set[str] = set()
+    for part in (pieces, [x for x in pieces if x[1]]):
+        held: dict[str, int] = defaultdict(int)
+        for n, _, side in part:
+            for name in side:
+                held[name] += n
+        wrappers.update(name for name, n in held.items() if 2 * n >= sum(x[0] for x in part) > 0)
+    out = []
+    for path, elements, part in blocks:
+        text = " ".join("".join(text for text, side in part if side <= wrappers).split())
+        if text:
+            out.append((path, elements, text))
+    return out
 
 
 def content_blocks(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -> np.ndarray:
@@ -145,7 +181,7 @@ def main_text(html: str | None) -> str:
     parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
     parser.flush()
-    blocks = parser.blocks
+    blocks = without_sides(parser.blocks)
     return " ".join(b[2] for b, keep in zip(blocks, content_blocks(blocks)) if keep) if blocks else ""
 
 

@@ -47,6 +47,25 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+STORY = "<h1>Title</h1><p>A story, with words.</p><p>And its end, at last.</p>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="page has-sidebar"><article>{}</article><div class="sidebar">Links</div></div>',
+        '<div class="elementor-widget">{}</div><div class="social">Follow us</div>',
+        '<div class="widget"><article>{}</article></div><div class="comments"><p>A reply that is longer than the story, by a lot of words.</p></div>',
+        '<form action="/"><div>{}</div><button>Send</button></form>',
+        '<span class="notice"><main>{}</main></span>',
+        '<article class="post comments-open">{}<div id="comments"><article class="comment">I say, a reply that is longer than all.</article></div></article>',
+        '<article>{}</article><div class="related"><article>Another story.</article></div><form>Your address, please.</form>',
+    ],
+)
+def test_wrappers_with_side_names_do_not_hide_the_story(html):
+    assert main_text(html.format(STORY)) == "Title A story, with words. And its end, at last."
+
+
 def test_every_page_is_kept(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_text(pages).select("page_id", "text").collect())) == [(1, "a"), (2, "")]
