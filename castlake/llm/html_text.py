@@ -143,8 +143,10 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -
 
     Text length and punctuation are averaged over the blocks of each tag path,
     smoothed along the page, fused into one ratio and compared with the spread
-    of the ratios. Paths through an article or main element count tenfold. The element that holds most of the chosen text is the
-    content: its other blocks, such as short headings, belong to it too.
+    of the ratios. Paths through an article or main element count tenfold. All
+    blocks chosen so belong to the main text. So do others, such as short
+    headings, in the element that holds most of the chosen text or directly
+    beside a chosen block.
     """
     length, marks, n = defaultdict(int), defaultdict(int), defaultdict(int)
     for path, _, text in blocks:
@@ -172,7 +174,11 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -
                 content = max(content, element)
                 if tag in MAIN:
                     break
-    return np.array([content in elements or not content for _, elements, _ in blocks])
+    homes = [max((e for tag, e in zip(path, elements) if tag in SECTIONS), default=0) for path, elements, _ in blocks]
+    beside = {home for keep, home in zip(chosen, homes) if keep}
+    return np.array(
+        [keep or not content or content in elements or home in beside for keep, home, (_, elements, _) in zip(chosen, homes, blocks)]
+    )
 
 
 def main_text(html: str | None) -> str:

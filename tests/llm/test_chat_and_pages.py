@@ -66,6 +66,12 @@ def test_wrappers_with_side_names_do_not_hide_the_story(html):
     assert main_text(html.format(STORY)) == "Title A story, with words. And its end, at last."
 
 
+def test_a_lead_in_an_element_of_its_own_is_kept():
+    lead, story = "The lead says what happened, and where. " * 4, "The story goes on, with more of it. " * 9
+    html = f"<div><a>Home</a></div><div><h1>Title</h1><p>{lead}</p></div><div><h2>Part</h2><p>{story}</p><p>{story}</p><p>{story}</p></div>"
+    assert main_text(html) == " ".join(f"Title {lead} Part {story * 3}".split())
+
+
 def test_every_page_is_kept(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_text(pages).select("page_id", "text").collect())) == [(1, "a"), (2, "")]
