@@ -82,7 +82,12 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 
 def pack(
-    pieces: DataFrame, capacity: int = 2048, fan_in: int = 16, nearly_full: float = 0.995, num_partitions: int | None = None
+    pieces: DataFrame,
+    capacity: int = 2048,
+    fan_in: int = 16,
+    nearly_full: float = 0.995,
+    num_partitions: int | None = None,
+    max_items: int = 500_000,
 ) -> DataFrame:
     """Add sequence_id and offset: a gapless place for each piece in sequences of at most `capacity` tokens.
 
@@ -90,9 +95,10 @@ def pack(
     columns but sequence_id and offset, which are replaced. Each partition packs its own pieces by best fit and closes the
     sequences that are nearly full. The others travel on as single items:
     `fan_in` partitions at a time pack theirs together, again by best fit,
-    until one partition is left. Best fit leaves at most one sequence of a
-    partition half empty or more, and the rest can only take in smaller ones,
-    so each round hands on few items. An empty table gives an empty result.
+    until one partition is left. Sequences without room for the smallest one
+    left are closed before each round. Where more than about `max_items` would
+    meet in a partition, more partitions are kept, and packing ends when their
+    number no longer falls. An empty table gives an empty result.
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
@@ -114,14 +120,16 @@ def pack(
     placed = pieces.mapInPandas(pack_partition(0), f"{columns}, __bin long, __at long, __fill long").checkpoint()
     current, level, moves = placed, 0, None
     while parts > 1:
-        level, parts = level + 1, -(-parts // fan_in)
-        items = (
-            current.where(F.col("__fill") < limit)
-            .groupBy(F.col("__bin").alias("__item"))
-            .agg(F.first("__fill").alias("length"))
-            .repartition(parts, "__item")
-            .sortWithinPartitions("__item")
-        )
+        # each sequence has one item at its start
+        left = current.where((F.col("__at") == 0) & (F.col("__fill") < limit)).select(F.col("__bin").alias("__item"), F.col("__fill").alias("length"))
+        sizes = {r["length"]: r["n"] for r in left.groupBy("length").agg(F.count("*").alias("n")).collect()}  # at most `capacity` rows
+        longest = capacity - min(sizes, default=capacity)
+        n_items = sum(n for length, n in sizes.items() if length <= longest)
+        fewer = max(-(-parts // fan_in), -(-n_items // max_items))
+        if not n_items or fewer >= parts:
+            break
+        level, parts = level + 1, fewer
+        items = left.where(F.col("length") <= longest).repartition(parts, "__item").sortWithinPartitions("__item")
         current = items.mapInPandas(
             pack_partition(level), "__item long, length long, __bin long, __at long, __fill long"
         ).checkpoint()

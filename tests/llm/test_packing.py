@@ -1,5 +1,5 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
@@ -50,6 +50,20 @@ def test_one_length_fills_one_sequence_each(spark):
     assert assert_gapless(packed.collect(), 100) == 90
 
 
+def test_sequences_that_cannot_pair_are_not_gathered_in_one_partition(spark):
+    def sequences_by_partition(lengths, **options):
+        rows = spark.range(2000, numPartitions=40).select("id", lengths.cast("long").alias("length"))
+        packed = pack(rows, 100, fan_in=8, **options).collect()
+        assert len({r.id for r in packed}) == len(packed) == 2000
+        assert_gapless(packed, 100)
+        return Counter(s >> 32 for s in {r.sequence_id for r in packed})
+
+    over_half = F.col("id") % 40 + 51
+    assert max(sequences_by_partition(over_half).values()) == 50
+    one_small = F.when(F.col("id") == 7, 5).otherwise(over_half)
+    assert max(sequences_by_partition(one_small, max_items=200).values()) <= 300
+
+
 def test_only_long_documents_are_cut_and_pieces_cover_them(spark):
     from tokenizers import Tokenizer
 
