@@ -27,7 +27,7 @@ from castlake.operators.ids import assign_ids
 from castlake.operators.lifecycle import deactivate_stale_subscriptions, delete_users
 from castlake.operators.merge import insert_if_absent, nulls_last
 from castlake.operators.sampling import sample_exact
-from castlake.plans import reports
+from castlake.plans import archive, loading, phrases, reports
 from castlake.schema import MESSAGES, SPECS, TABLE_ORDER, Tables, spec
 from castlake.sources import storage
 from castlake.sources.tables import (
@@ -291,3 +291,21 @@ SAMPLE_SEED = 0
 
 def run_sample_streams_exact(spark: SparkSession, root: str) -> DataFrame:
     return sample_exact(scan_table(spark, root, "streams"), SAMPLE_STREAMS, SAMPLE_SEED, "stream_id")
+
+
+def run_load_valid_rows(spark: SparkSession, root: str) -> DataFrame:
+    return loading.load_valid_rows(spark, root, _scratch(spark, "valid"))
+
+
+def run_archive_old_messages(spark: SparkSession, root: str) -> DataFrame:
+    return archive.archive_old_messages(spark, root, _scratch(spark, "archived"), as_of=reports.REPORT_AS_OF)
+
+
+# Phrases of the standard message search.
+SEARCH_PHRASES = ("good night", "gg wp", "спасибо")
+
+
+def run_message_search(spark: SparkSession, root: str) -> DataFrame:
+    index = _scratch(spark, "message-words")
+    phrases.write_index(scan_table(spark, root, "messages"), index)
+    return phrases.find_phrases(spark, index, SEARCH_PHRASES)

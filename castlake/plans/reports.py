@@ -8,12 +8,15 @@ use the standard report settings below unless told otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from castlake.functions.dates import DateLike
+from castlake.functions.dates import DateLike, months_before
 from castlake.operators import integrity
-from castlake.plans import analytics, insights, relations
-from castlake.sources.tables import read_tables, scan_table
+from castlake.plans import accounts, analytics, audience, insights, relations, similar, timelines
+from castlake.sources.storage import ensure_checkpoint_dir
+from castlake.sources.tables import read_tables, scan_before, scan_table
 
 # Standard report settings: the display name shared by the most users, the
 # busiest chat, the flagship channel, and the reporting date (end of 2025).
@@ -22,6 +25,8 @@ REPORT_CHAT_ID = 1
 REPORT_CHANNEL = "Lantern & Velvet Live"
 REPORT_AS_OF = "2025-12-31"
 REPORT_TOP_K = 10
+# A pause after which a chat's next message starts a new conversation.
+REPORT_PAUSE = dt.timedelta(minutes=30)
 
 
 def _t(spark: SparkSession, root: str, *names: str):
@@ -119,11 +124,13 @@ def multi_subscription_users(spark: SparkSession, root: str, more_than: int = 1)
 
 
 def stale_subscriptions(spark: SparkSession, root: str, as_of: DateLike = REPORT_AS_OF) -> DataFrame:
-    return analytics.stale_subscriptions(_t(spark, root, "subscriptions"), as_of)
+    old = scan_before(spark, root, "subscriptions", "subscription_date", months_before(as_of, 6))
+    return analytics.stale_subscriptions({"subscriptions": old}, as_of)
 
 
 def old_messages(spark: SparkSession, root: str, as_of: DateLike = REPORT_AS_OF) -> DataFrame:
-    return analytics.old_messages(_t(spark, root, "messages"), as_of)
+    old = scan_before(spark, root, "messages", "timestamp", months_before(as_of, 6))
+    return analytics.old_messages({"messages": old}, as_of)
 
 
 def top_channels(spark: SparkSession, root: str, k: int = REPORT_TOP_K) -> DataFrame:
@@ -192,10 +199,50 @@ def late_message_report(spark: SparkSession, root: str, as_of: DateLike = REPORT
 
 
 def channel_retention(spark: SparkSession, root: str, months: int = 3, as_of: DateLike = REPORT_AS_OF) -> DataFrame:
-    changes = spark.read.parquet(f"{root}/subscription_changes.parquet")
+    changes = scan_table(spark, root, "subscription_changes")
     return relations.channel_retention(scan_table(spark, root, "subscriptions"), changes, months, as_of)
 
 
+def duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return accounts.duplicate_accounts(scan_table(spark, root, "users"))
+
+
+def similar_channels(spark: SparkSession, root: str, k: int = REPORT_TOP_K) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return similar.similar_channels(scan_table(spark, root, "subscriptions"), k)
+
+
+def recommend_channels(spark: SparkSession, root: str, k: int = REPORT_TOP_K) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return similar.recommend_channels(scan_table(spark, root, "subscriptions"), k)
+
+
+def broadcast_chat_report(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return audience.broadcast_chat_report(_t(spark, root, "streams", "chats", "messages"))
+
+
+def peak_live_broadcasts(spark: SparkSession, root: str, as_of: DateLike = REPORT_AS_OF) -> DataFrame:
+    return timelines.peak_live_broadcasts(scan_table(spark, root, "streams"), as_of)
+
+
+def chat_sessions(spark: SparkSession, root: str, pause: dt.timedelta = REPORT_PAUSE) -> DataFrame:
+    return timelines.chat_sessions(scan_table(spark, root, "messages"), pause)
+
+
+def active_periods(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.active_periods(scan_table(spark, root, "subscription_changes"))
+
+
+def message_subscriber_status(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.message_subscriber_status(_t(spark, root, "messages", "chats", "subscriptions", "subscription_changes"))
+
+
+def daily_active_users(spark: SparkSession, root: str, as_of: DateLike = REPORT_AS_OF) -> DataFrame:
+    return timelines.daily_active_users(_t(spark, root, "messages", "subscriptions"), as_of)
+
+
 # Integrity checks over the eight tables.
 
 

@@ -166,6 +166,18 @@ STREAM_GAMES = TableSpec(
     references={"stream_id": ("streams", "stream_id"), "game_id": ("games", "game_id")},
 )
 
+# A log kept beside the eight tables; the integrity rules do not cover it.
+SUBSCRIPTION_CHANGES = TableSpec(
+    name="subscription_changes",
+    columns=(
+        ("change_id", ID),
+        ("subscription_id", ID),
+        ("changed_at", TIME),
+        ("subscription_status", TEXT),
+    ),
+    key=("change_id",),
+)
+
 # Parents before children: the order in which a dataset is generated and loaded.
 TABLE_ORDER = (
     "users",
@@ -185,6 +197,8 @@ SPECS: dict[str, TableSpec] = {
 
 
 def spec(name: str) -> TableSpec:
+    if name == SUBSCRIPTION_CHANGES.name:
+        return SUBSCRIPTION_CHANGES
     try:
         return SPECS[name]
     except KeyError:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.schema import TABLE_ORDER, spec
@@ -24,7 +24,29 @@ def table_path(root: str, name: str) -> str:
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All rows and columns of one table, with its declared names and types."""
     s = spec(name)
-    return spark.read.schema(s.schema).parquet(table_path(root, name))
+    return spark.read.schema(s.schema).parquet(table_path(root, name)).select(*s.column_names)
+
+
+def write_by_month(df: DataFrame, path: str, column: str) -> None:
+    """Write rows into one folder per calendar month of the time in `column`; rows without a time get their own.
+
+    Rows are sent to their month's writers first, a busy month to several, so
+    that the number of files does not grow with months times tasks.
+    """
+    dealt = df.withColumn("month", F.trunc(F.col(column).cast("date"), "month"))
+    dealt.repartition("month", F.pmod(F.hash(*df.columns), F.lit(8))).write.partitionBy("month").parquet(path)
+
+
+def scan_before(spark: SparkSession, root: str, name: str, column: str, cutoff: Column) -> DataFrame:
+    """The rows of a table whose time in `column` is before `cutoff`.
+
+    Where the table is stored by month, months after the cutoff are not read.
+    """
+    s = spec(name)
+    rows = spark.read.schema(s.schema).parquet(table_path(root, name)).where(F.col(column) < cutoff)
+    if "month" in rows.columns:
+        rows = rows.where(F.col("month") <= F.trunc(cutoff.cast("date"), "month"))
+    return rows.select(*s.column_names)
 
 
 def read_tables(spark: SparkSession, root: str, names: Iterable[str] = TABLE_ORDER) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from castlake.plans import jobs
 from castlake.plans.datasets import generate_dataset
-from castlake.schema import SPECS, TABLE_ORDER
+from castlake.schema import SPECS, SUBSCRIPTION_CHANGES, TABLE_ORDER
 from castlake.sources import storage
 from castlake.sources.tables import read_tables, scan_table, write_table
 from tables import platform
@@ -115,6 +115,7 @@ def test_command_line_lists_every_query_family():
 def test_every_report_job_and_stream_runs_on_empty_tables(spark, scratch):
     from castlake.__main__ import runnable
     jobs.recreate_empty_tables(spark, scratch)
+    spark.createDataFrame([], SUBSCRIPTION_CHANGES.schema).write.parquet(f"{scratch}/subscription_changes.parquet")
     skip = ("seq_", "gen_", "generate_")  # generators need parent rows to draw from
     for name, run in sorted(runnable().items()):
         if name.startswith(skip):

@@ -18,6 +18,7 @@ RUNS = {
     "dump_tables": jobs.run_dump_tables,
     "analytics_report_suite": jobs.run_analytics_report_suite,
     "deactivate_stale_subscriptions": jobs.run_deactivate_stale_subscriptions,
+    "archive_old_messages": jobs.run_archive_old_messages,
     "stream_channel_message_counts": live_counts.run_channel_message_counts,
     "stream_chat_avg_message_length": live_counts.run_chat_avg_message_length,
     "stream_channel_subscriber_counts": live_counts.run_channel_subscriber_counts,
