@@ -30,7 +30,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end_i
         enc, end = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for first, packed in encode_in_slices(enc, batch.column(1).to_pylist()):
+            for first, packed in encode_in_slices(enc, batch.column(1)):
                 rows = []
                 for doc_id, ids in zip(doc_ids[first:], packed):
                     ids += end

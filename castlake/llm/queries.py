@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.llm import chat, decontamination, html_text, language_model, packing, quality, similar_documents, token_files, topk_search, toxicity
+from castlake.llm import (
+    alignment,
+    byte_pairs,
+    chat,
+    decontamination,
+    html_text,
+    language_model,
+    packing,
+    quality,
+    ranked_search,
+    similar_documents,
+    token_files,
+    topk_search,
+    toxicity,
+)
 from castlake.llm.tokenizing import default_tokenizer
 from castlake.sources.storage import fresh_dir, shared_dir
 
@@ -91,3 +105,26 @@ def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(shared_dir(spark), "token-files")
     token_files.write_token_files(_table(spark, root, "documents"), path, default_tokenizer())
     return token_files.with_checksums(token_files.read_token_files(spark, path))
+
+
+def document_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document and the text that they decode to, as digests."""
+    tokens = byte_pairs.encode_documents(_table(spark, root, "documents"), default_tokenizer())
+    decoded = byte_pairs.decode_documents(tokens, default_tokenizer())
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up on every document."""
+    documents = _table(spark, root, "documents")
+    return alignment.align_documents(documents, default_tokenizer(), default_tokenizer("piece_bpe_32k.model"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=20)

@@ -47,7 +47,7 @@ def write_token_files(
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             doc_ids = batch.column(0)
-            for first, packed in encode_in_slices(enc, batch.column(1).to_pylist()):
+            for first, packed in encode_in_slices(enc, batch.column(1)):
                 sizes = np.array([len(p) // 4 + 1 for p in packed], np.int64)
                 starts = at + np.cumsum(sizes) - sizes
                 ids = np.frombuffer(b"".join([p + end for p in packed]), dtype="<i4")

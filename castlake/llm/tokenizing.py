@@ -5,11 +5,16 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-_WORD_START = re.compile(r" (?=\S)")
+from castlake.llm.word_memory import WordMemory, gather, in_slices, split_words
+
+
+#: What a byte-level tokenizer takes as one word.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -20,46 +25,53 @@ def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
 class Encoder:
     """Turns texts into token ids, packed as little-endian unsigned 32-bit integers.
 
-    A byte-level tokenizer always starts a new piece at a space that a
-    non-space character follows, so the ids of a text are the ids of its words
-    put together. Each distinct word is encoded once and remembered; the memory
-    is emptied when it holds `max_words` words. Tokenizers of other kinds
-    encode each text whole. Strings of special tokens count as ordinary text.
+    A byte-level tokenizer starts a new piece at every space with a word behind
+    it, so the ids of a text are the ids of its words put together. Each
+    distinct word is encoded once and remembered, in a memory of about
+    `memory_bytes`. Tokenizers of other kinds encode each text whole, and so are
+    texts that hold the string of a special token, which becomes that token.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, memory_bytes: int = 64 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
         spec = json.loads(self.tokenizer.to_str())
         split = spec.get("pre_tokenizer") or {}
+        added = spec.get("added_tokens", [])
         self.by_word = (
             split.get("type") == "ByteLevel"
             and not split.get("add_prefix_space")
             and split.get("use_regex", True)
             and not spec.get("normalizer")
-            and not [t for t in spec.get("added_tokens", []) if not t.get("special")]
+            and all(t.get("special") for t in added)
         )
-        self.max_words = max_words
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-        if self.by_word:
-            # a byte-level token stands for as many bytes as its vocabulary entry has characters
-            vocab = self.tokenizer.get_vocab()
-            self.widths = np.zeros(max(vocab.values()) + 1, np.int64)
-            self.widths[list(vocab.values())] = [len(x) for x in vocab]
-
-    def _later_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of words that follow a space: encoded as one text, cut where each word's bytes end."""
-        ends = np.cumsum([len(x.encode()) + 1 for x in words])
-        encoded = self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0]
-        ids = np.array(encoded.ids, dtype="<u4")
-        cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
-        packed, cuts = ids.tobytes(), [0, *(4 * cuts).tolist()]
-        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+        self.special = [t["content"].encode() for t in added]
+        self.memory = WordMemory(self.encode_words, memory_bytes)
+        # a byte-level token stands for as many bytes as its vocabulary entry has characters
+        vocab = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocab.values()) + 1, np.int64)
+        self.widths[list(vocab.values())] = [len(x) for x in vocab]
+        self.ranks = _by_rank(self.tokenizer, spec) if self.by_word else None
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word; strings of special tokens count as ordinary text.
+
+        Most are encoded many at a time, as one text that is cut where each word's bytes end.
+        """
+        alone = {w for w in words if w[:1] != b" " or w[-1:].isspace() or len(w) > 1000}
+        together = [w for w in words if w not in alone]
+        found = dict(zip(alone, map(self._plain_ids, alone)))
+        for i in range(0, len(together), 500):
+            some = together[i : i + 500]
+            ids = self._plain_ids(b"".join(some))
+            ends = np.searchsorted(np.cumsum(self.widths[np.frombuffer(ids, "<u4")]), np.cumsum([len(w) for w in some])) + 1
+            cuts = [0, *(4 * ends).tolist()]
+            found.update((w, ids[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
+        return [found[w] for w in words]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [
@@ -67,29 +79,53 @@ class Encoder:
             for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _plain_ids(self, text: bytes) -> bytes:
+        """Ids of a text without special tokens."""
+        if self.ranks:
+            return np.array(self.ranks.encode_ordinary(text.decode()), dtype="<u4").tobytes()
+        return self._ids([text.decode()])[0]
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        texts = pa.array(texts, pa.string()) if isinstance(texts, list) else texts
         if not self.by_word:
-            return self._ids(texts)
-        words = [t.split(" ") for t in texts]
-        heads = [w.pop(0) for w in words]
-        new = set().union(*words) - self.later.keys()
-        odd = {w for w in new if not w or w[0].isspace()}  # spaces in a row belong together
-        if odd:
-            for i, text in enumerate(texts):
-                if not odd.isdisjoint(words[i]):
-                    heads[i], *words[i] = _WORD_START.split(text)
-            new = set().union(*words) - self.later.keys()
-        new, new_heads = list(new), list(set(heads) - self.first.keys())
-        self.first.update(zip(new_heads, self._ids(new_heads)))
-        for i in range(0, len(new), 200):
-            self.later.update(zip(new[i : i + 200], self._later_ids(new[i : i + 200])))
-        known = self.later.__getitem__
-        ids = [self.first[head] + b"".join(map(known, w)) for head, w in zip(heads, words)]
-        for memory, added in ((self.first, new_heads), (self.later, new)):
-            if len(memory) > self.max_words:
-                for word in added:
-                    del memory[word]
-        return ids
+            return self._ids(texts.to_pylist())
+        which, words, begins = split_words(texts)
+        special = self._holding_special(words)
+        ids, at = gather(self.memory.look_up([b"" if i in special else w for i, w in enumerate(words)] if special else words), "<u4", which)
+        packed, cuts = ids.tobytes(), (4 * at[begins]).tolist()
+        out = [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+        if special:
+            holds = np.unique(np.searchsorted(begins, np.flatnonzero(np.isin(which, list(special))), "right") - 1).tolist()
+            for i, ids in zip(holds, self._ids([texts[i].as_py() for i in holds])):
+                out[i] = ids
+        return out
+
+    def _holding_special(self, words: list[bytes]) -> set[int]:
+        """Numbers of the words that hold the string of a special token."""
+        everything = b"".join(words)
+        if not any(s in everything for s in self.special):
+            return set()
+        return {i for i, w in enumerate(words) if any(s in w for s in self.special)}
+
+
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable Latin-1 itself, then the rest in order."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _by_rank(tokenizer, spec: dict):
+    """The same byte-level tokenizer in a form that encodes several times faster, or None where ids do not follow the merges."""
+    import tiktoken
+
+    value, special = byte_values(), {t["content"] for t in spec.get("added_tokens", [])}
+    model, vocab = spec["model"], tokenizer.get_vocab()
+    merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged) or merged[:1] != [256] or model.get("ignore_merges") or model.get("dropout"):
+        return None
+    ranks = {bytes(value[c] for c in token): i for token, i in vocab.items() if token not in special}
+    return tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
 @functools.lru_cache(maxsize=1)
@@ -98,11 +134,7 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode_in_slices(encoder: Encoder, texts: list[str | None], chars: int = 1_000_000):
+def encode_in_slices(encoder: Encoder, texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Yields (first row, packed ids of some rows), a few texts at a time to bound memory; null counts as empty."""
-    at, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= chars or i + 1 == len(texts):
-            yield at, encoder.encode([t or "" for t in texts[at : i + 1]])
-            at, size = i + 1, 0
+    for first, some in in_slices(texts):
+        yield first, encoder.encode(some)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,8 @@ _RNG = np.random.default_rng(20_011)
 _VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: Bytes that are hashed at a time; a longer word is hashed whole.
+WINDOW = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -23,13 +25,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(max(n, 1 << 20), base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps)
-    return _powers
+def _count_up(base: np.uint64, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+@functools.lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _count_up(_BASE, WINDOW + 1), _count_up(_INVERSE, WINDOW + 1)
+
+
+def _hash_window(data: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and begins of the words in a part of the data that cuts no word."""
+    gap = np.concatenate([[True], between[data], [True]])
+    starts = np.flatnonzero(gap[:-1] & ~gap[1:])
+    ends = np.flatnonzero(~gap[:-1] & gap[1:])
+    n = len(data) + 1
+    power, inverse = _usual_powers() if n <= WINDOW + 1 else (_count_up(_BASE, n), _count_up(_INVERSE, n))
+    values = _VALUES[np.frombuffer(_LOWER, np.uint8)]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * power[: len(data)], dtype=np.uint64)])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), starts
 
 
 def hash_words(texts: list[str | None], separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
@@ -42,13 +58,20 @@ def hash_words(texts: list[str | None], separators: bytes = SPACES) -> tuple[np.
     data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
     between = np.zeros(256, bool)
     between[list(separators)] = True
-    gap = np.concatenate([[True], between[data]])
-    starts = np.flatnonzero(gap[:-1] & ~gap[1:])
-    ends = np.flatnonzero(~gap[:-1] & gap[1:])
-    power, inverse = _power(len(data) + 1)
-    values = _VALUES[np.frombuffer(_LOWER, np.uint8)]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * power[: len(data)], dtype=np.uint64)])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    hashes, starts, at = [], [], 0
+    while at < len(data):
+        # up to the last gap in the window, or to the first one behind it
+        size = WINDOW
+        while at + size < len(data) and not between[data[at + size - WINDOW : at + size]].any():
+            size += WINDOW
+        end = min(at + size, len(data))
+        if end < len(data):
+            end -= int(between[data[end - WINDOW : end]][::-1].argmax())
+        found, begins = _hash_window(data[at:end], between)
+        hashes.append(found)
+        starts.append(begins + at)
+        at = end
+    hashes, starts = np.concatenate(hashes), np.concatenate(starts)
     begins = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])
     return hashes, np.searchsorted(starts, begins)
 
