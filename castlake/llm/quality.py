@@ -113,7 +113,7 @@ def _log_odds(p: Column) -> Column:
     return F.log(F.greatest(p, F.lit(1e-6)) / F.greatest(1 - p, F.lit(1e-6)))
 
 
-def with_quality(docs: DataFrame, model: TextModel, host: Column, path: Column) -> DataFrame:
+def with_quality(docs: DataFrame, model: TextModel, host: Column, path: Column, broadcast_sites: int = 100_000) -> DataFrame:
     """Add text_quality, host_quality, path_quality and quality to every row of `docs`.
 
     Hierarchical empirical Bayes: a host's quality is the average of its
@@ -124,7 +124,9 @@ def with_quality(docs: DataFrame, model: TextModel, host: Column, path: Column)
     stay close to the global average. `quality` moves the text evidence by as
     much as the path's log-odds differ from the global ones. Hosts and paths
     that are null form one group each; rows are neither dropped nor merged,
-    and columns that are already named like an added one are replaced.
+    and columns that are already named like an added one are replaced. Up to
+    `broadcast_sites` hosts and paths are sent to the documents; only where there
+    are more are documents shuffled to them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     names = ("text_quality", "host_quality", "path_quality", "quality")
@@ -151,6 +153,9 @@ def with_quality(docs: DataFrame, model: TextModel, host: Column, path: Column)
         "__host", "__path", "host_quality",
         ((F.col("s") + F.lit(strength) * F.col("host_quality")) / (F.col("n") + F.lit(strength))).alias("path_quality"),
     )
+    sites = sites.checkpoint()
+    if sites.count() <= broadcast_sites:
+        sites = F.broadcast(sites)
     odds = _log_odds(p) + _log_odds(F.col("path_quality")) - F.lit(float(np.log(mean / (1 - mean))))
     return (
         keyed.join(sites, ["__host", "__path"])

@@ -24,6 +24,8 @@ from castlake.sources.storage import ensure_checkpoint_dir
 
 COUNTERS = 1 << 22
 _CHUNK = 1 << 16
+#: How often documents are compared with a random one of another group before whole tiles are.
+MIDDLE_ROUNDS = 2
 
 
 def _bucket(runs: np.ndarray) -> np.ndarray:
@@ -84,8 +86,8 @@ def _describe(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> D
     """One row per document: set size, a 128-bit fingerprint of the set, size band, bitmaps and tiles.
 
     Band b holds the sets of 2^b runs and more. A set that may link with
-    smaller ones in the band below is put on that band's tiles too, and has a
-    bitmap as wide as theirs.
+    smaller ones in lower bands is put on their tiles too, and `bits` holds a
+    bitmap as wide as theirs for each, the set's own first.
     """
     arrow = pa.schema(
         [
@@ -94,12 +96,11 @@ def _describe(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> D
             ("mark1", pa.int64()),
             ("mark2", pa.int64()),
             ("band", pa.int32()),
-            ("bits", pa.list_(pa.int64())),
-            ("bits_below", pa.list_(pa.int64())),
+            ("bits", pa.list_(pa.list_(pa.int64()))),
             ("tiles", pa.list_(pa.int64())),
         ]
     )
-    schema = "doc_id long, n long, mark1 long, mark2 long, band int, bits array<long>, bits_below array<long>, tiles array<long>"
+    schema = "doc_id long, n long, mark1 long, mark2 long, band int, bits array<array<long>>, tiles array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,12 +113,10 @@ def _describe(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> D
                     prefix = n - -(-percent * n // 100) + 1 if n else 0
                     order = np.argsort(levels[_bucket(runs)].astype(np.uint64) << np.uint64(56) | mix(runs) >> np.uint64(8))
                     rare, band = runs[order[:prefix]], n.bit_length() - 1
-                    below = band > 0 and percent * n < 100 << band
-                    tiles = np.concatenate([mix(rare + np.uint64(b)) for b in (band, band - 1)[: 1 + below]]) if n else rare
-                    bits = _signature(runs, band) if n else None
-                    rows.append(
-                        (doc_id, n, *marks, band, bits, _signature(runs, band - 1) if below else None, tiles.view(np.int64))
-                    )
+                    # from the set's own band down to that of the smallest set it may link with
+                    bands = range(band, (-(-percent * n // 100)).bit_length() - 2, -1) if n else ()
+                    tiles = np.concatenate([mix(rare + np.uint64(b)) for b in bands]) if n else rare
+                    rows.append((doc_id, n, *marks, band, [_signature(runs, b) for b in bands], tiles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
@@ -127,10 +126,20 @@ def _similar_size(percent: int) -> Column:
     return 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
 
 
+def _room_behind(percent: int, x: str, y: str) -> Column:
+    """Whether sets x and y can overlap enough if the run of their tile is the first that they share.
+
+    Runs are in one order for all sets, so nothing before the run is shared. A
+    pair that links meets on the tile of its first shared run and passes there.
+    """
+    total = F.col(f"{x}.n") + F.col(f"{y}.n")
+    return (100 + percent) * F.least(F.col(f"{x}.n") - F.col(f"{x}.place"), F.col(f"{y}.n") - F.col(f"{y}.place")) >= percent * total
+
+
 def _may_link(percent: int) -> Column:
     """Whether the sizes and bitmaps of sets a and b leave room for the overlap that a link needs."""
-    a_bits = F.when(F.col("a.band") > F.col("b.band"), F.col("a.bits_below")).otherwise(F.col("a.bits"))
-    b_bits = F.when(F.col("b.band") > F.col("a.band"), F.col("b.bits_below")).otherwise(F.col("b.bits"))
+    shared_band = F.least("a.band", "b.band")
+    a_bits, b_bits = (F.element_at(f"{x}.bits", F.col(f"{x}.band") - shared_band + 1) for x in "ab")
     differ = F.aggregate(
         F.zip_with(a_bits, b_bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
     )
@@ -188,7 +197,7 @@ def _intersect(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """(tile, doc_id, group) for the tiles whose members are not all in one group yet."""
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "tile", "doc_id", F.coalesce("component", "doc_id").alias("group")
+        "tile", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("group")
     )
     mixed = grouped.groupBy("tile").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
     return grouped.join(mixed.select("tile"), "tile")
@@ -204,11 +213,13 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     words link with nothing. Rows that repeat an id count as one document
     with several texts; rows with a null id are returned with a null component.
 
-    Copies with equal sets are reduced to one document first. Each tile then
-    compares its smallest document with the others, and after that a random
-    one, which joins groups of near copies without comparing all of their pairs. Tiles that still hold
-    more than one group compare documents of different groups, so that no link
-    between groups is missed.
+    Copies with equal sets are reduced to one document first. Each document is
+    then compared with the smallest one that it shares a tile with, and after
+    that with random ones of other groups, which joins groups of near copies
+    without comparing all of their pairs. Tiles that still hold more than one
+    group compare documents of different groups, so that no link between groups
+    is missed; where the shared run lies too far back in a set for enough
+    overlap behind it, the pair is not made.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -218,29 +229,34 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     copies = sizes.where("n > 0 and doc_id is not null").groupBy(*marks).agg(F.min("doc_id").alias("first")).checkpoint()
     firsts = described.join(copies.withColumnRenamed("first", "doc_id"), ["doc_id", *marks]).dropDuplicates(["doc_id", *marks])
     firsts = firsts.checkpoint()
-    bitmaps = firsts.select("doc_id", "n", "band", "bits", "bits_below")
+    bitmaps = firsts.select("doc_id", "n", "band", "bits")
 
-    on_tiles = firsts.select(F.explode("tiles").alias("tile"), "doc_id").repartition("tile")
+    prefix = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
+    on_tiles = firsts.select("doc_id", "n", prefix.alias("prefix"), F.posexplode("tiles").alias("at", "tile"))
+    on_tiles = on_tiles.select("tile", "doc_id", "n", (F.col("at") % F.col("prefix")).cast("int").alias("place")).repartition("tile")
     shared = on_tiles.groupBy("tile").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     members = on_tiles.join(shared.where("least < most").select("tile", "least"), "tile").checkpoint()
-    stars = members.where("least < doc_id").select(F.col("least").alias("a_id"), F.col("doc_id").alias("b_id")).distinct()
-    near = _compare(stars, bitmaps, percent)
+    # one partner for each document: the smallest that it shares a tile with
+    stars = members.where("least < doc_id").groupBy("doc_id").agg(F.min("least").alias("least"))
+    near = _compare(stars.select(F.col("least").alias("a_id"), F.col("doc_id").alias("b_id")), bitmaps, percent)
     groups = components(_intersect(near, docs, size, percent))
 
-    apart = _still_apart(members, groups)
-    middle = apart.groupBy("tile").agg(F.min_by("doc_id", F.xxhash64("doc_id", "tile")).alias("middle"))
-    others = apart.join(middle, "tile").where("doc_id != middle").select(
-        F.least("doc_id", "middle").alias("a_id"), F.greatest("doc_id", "middle").alias("b_id")
-    )
-    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    near = _compare(others.distinct(), bitmaps, percent)
-    groups = components(joined.unionByName(_intersect(near, docs, size, percent)))
+    for round_ in range(MIDDLE_ROUNDS):
+        apart = _still_apart(members, groups)
+        middle = apart.groupBy("tile").agg(F.min_by(F.struct("doc_id", "group"), F.xxhash64("doc_id", "tile", F.lit(round_))).alias("middle"))
+        others = apart.join(middle, "tile").where("group != middle.group").groupBy("doc_id").agg(
+            F.min_by("middle.doc_id", F.xxhash64("tile", F.lit(round_))).alias("middle")
+        )
+        pairs = others.select(F.least("doc_id", "middle").alias("a_id"), F.greatest("doc_id", "middle").alias("b_id"))
+        joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        near = _compare(pairs.distinct(), bitmaps, percent)
+        groups = components(joined.unionByName(_intersect(near, docs, size, percent)))
 
-    apart = _still_apart(members, groups).join(bitmaps.select("doc_id", "n"), "doc_id")
+    apart = _still_apart(members, groups)
     crossing = _compare(
         apart.alias("a")
         .join(apart.alias("b"), F.col("a.tile") == F.col("b.tile"))
-        .where((F.col("a.group") < F.col("b.group")) & _similar_size(percent))
+        .where((F.col("a.group") < F.col("b.group")) & _similar_size(percent) & _room_behind(percent, "a", "b"))
         .select(F.col("a.doc_id").alias("a_id"), F.col("b.doc_id").alias("b_id"))
         .distinct(),
         bitmaps,

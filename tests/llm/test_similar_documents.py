@@ -3,7 +3,6 @@ import re
 
 import pytest
 
-from castlake.llm.components import components
 from castlake.llm.similar_documents import group_similar
 
 
@@ -50,7 +49,7 @@ def made_up_texts():
     return rows
 
 
-@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80), (2, 60)])
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80), (2, 60), (1, 30)])
 def test_same_groups_as_comparing_all_pairs(spark, size, percent):
     rows = made_up_texts()
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, runs string, n int").repartition(5)
@@ -65,7 +64,10 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert group_similar(spark.createDataFrame([], schema)).count() == 0
 
 
-def test_components_of_long_chains(spark):
-    edges = [(i, i + 1) for i in range(60)] + [(100, 90), (95, 100), (7, 7), (None, 3)]
-    got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
-    assert got == {**{i: 0 for i in range(61)}, 90: 90, 95: 90, 100: 90}
+def test_a_low_share_links_sets_that_are_two_size_bands_apart(spark):
+    long = [f"w{i}" for i in range(16)]
+    docs = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(long[:7])), (3, " ".join(long[:6]))], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in group_similar(docs, size=1, percent=43).collect()}
+    assert got == {1: 1, 2: 1, 3: 1}
+    got = {r.doc_id: r.component_id for r in group_similar(docs.where("doc_id < 3"), size=1, percent=44).collect()}
+    assert got == {1: 1, 2: 2}
