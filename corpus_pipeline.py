@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, root) and returns a DataFrame; `run` writes
 every result as Parquet under the shared checkpoint folder and hands the stored
-table to the next stage, so a failed run loses one stage at most.
+table to the next stage, so a failed run loses one stage at most. All stages but
+the last return the rows that they keep with all their columns unchanged, and
+all of them turn an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -16,30 +18,44 @@ from castlake.llm.tokenizing import default_tokenizer
 from castlake.sources.storage import fresh_dir, shared_dir
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each row as one column `document`, so that added columns cannot clash with its own, beside what the stages read."""
+    return docs.select(F.struct("*").alias("document"), *[c for c in ("doc_id", "text", "source", "lang") if c in docs.columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are more likely of bad than of good quality."""
+    """Drop documents that are more likely of bad than of good quality; null texts are judged like empty ones."""
     model = quality.fit(labelled_documents(spark, root, "quality"))
-    scored = quality.with_quality(docs, model, F.col("source"), F.col("lang"))
-    return scored.where("quality >= 0.5").select(docs.columns)
+    scored = quality.with_quality(_whole(docs), model, F.col("source"), F.col("lang"))
+    return scored.where("quality >= 0.5").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not; null texts are judged like empty ones."""
     model = toxicity.fit(labelled_documents(spark, root, "toxic"))
     return docs.where(toxicity.toxicity_score(model, F.col("text")) < 0.5)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows with the same id and text one stays, and of those without an id one
+    per text. Documents without words are no duplicates of each other.
+    """
     groups = similar_documents.group_similar(docs, size=5, percent=80)
     others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    several = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_anti").unionByName(several)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.where(F.size("passages") == 0).select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item; null texts hold none."""
+    found = decontamination.benchmark_passages(_whole(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.where(F.size("passages") == 0).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
