@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from castlake.functions.dates import DateLike, months_before
 from castlake.schema import Tables
+from castlake.sources.storage import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,9 @@ def delete_users(t: Tables, user_ids: DataFrame) -> UserDeletion:
         .cast("long")
         .alias("channels_deleted"),
     )
+    # stored, so that the new tables do not work it out again
+    ensure_checkpoint_dir(report.sparkSession)
+    report = report.checkpoint()
     deleted = report.where(F.col("outcome") == "deleted").select("user_id")
     return UserDeletion(
         report=report,

@@ -13,7 +13,7 @@ def first_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[Column])
 
     Written as a ``min`` over a struct of the order columns and the row, so
     Spark aggregates map-side before it shuffles: a key held by many rows
-    costs one partial row per task, not a sort of all its rows.
+    sends one partial row per task, though each task sorts its rows by key.
     """
     others = [c for c in df.columns if c not in key]
     ordered = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order_by)], *[F.col(c) for c in others])

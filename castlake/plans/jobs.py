@@ -242,11 +242,9 @@ def delete_users_job(spark: SparkSession, source: str, user_ids: DataFrame, out:
     touched. Returns user_id, outcome ('deleted', 'blocked' or 'absent') and
     channels_deleted per requested id.
     """
-    storage.ensure_checkpoint_dir(spark)
     result = delete_users(read_tables(spark, source), user_ids)
-    report = result.report.checkpoint()
     write_tables_atomically(spark, {"users": result.users, "channels": result.channels}, out)
-    return report
+    return result.report
 
 
 # Standard runs on a dataset folder, writing into fresh folders under the shared checkpoint folder.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from castlake.operators.choosing import choose_in_order
 from castlake.operators.ids import assign_ids
-from castlake.operators.integrity import row_key, row_rules
+from castlake.operators.integrity import BROADCAST_KEYS, row_key, row_rules
 from castlake.operators.merge import nulls_last
 from castlake.schema import TableSpec, spec
 from castlake.sources import storage
@@ -17,8 +17,6 @@ from castlake.sources.tables import scan_table, table_path, write_table
 
 #: Tables in the order in which their rows are taken: a table comes after all that it refers to.
 LOAD_ORDER = ("users", "games", "channels", "chats", "streams", "messages", "subscriptions", "stream_games")
-#: Up to so many keys are sent to every task; more are joined by a shuffle.
-BROADCAST_KEYS = 1_000_000
 _COPIES = 10_000
 
 
