@@ -40,16 +40,10 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, size_waiting = np.zeros(COUNTERS, np.int64), [], 0
+        total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for _, texts in in_slices(batch.column(0).to_pylist()):
-                waiting += [_bucket(runs).astype(np.int32) for runs in shingle_sets(texts, size)]
-                size_waiting += sum(map(len, waiting[-len(texts) :]))
-                if size_waiting >= COUNTERS:
-                    total += np.bincount(np.concatenate(waiting), minlength=COUNTERS)
-                    waiting, size_waiting = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=COUNTERS)
+                np.add.at(total, _bucket(np.concatenate(shingle_sets(texts, size))), 1)
         chunks = [c.astype(np.min_scalar_type(c.max())) for c in total.reshape(-1, _CHUNK)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(chunks)), pa.int32()), pa.array([zlib.compress(c, 1) for c in chunks])], names=["chunk", "counts"]

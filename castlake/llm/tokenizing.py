@@ -32,14 +32,10 @@ class Encoder:
     texts that hold the string of a special token, which becomes that token.
     """
 
-    def __init__(self, path: str, memory_bytes: int = 64 << 20):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        spec = json.loads(self.tokenizer.to_str())
+    def __init__(self, path: str, memory_bytes: int = 32 << 20):
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
         split = spec.get("pre_tokenizer") or {}
         added = spec.get("added_tokens", [])
         self.by_word = (
@@ -52,10 +48,21 @@ class Encoder:
         self.special = [t["content"].encode() for t in added]
         self.memory = WordMemory(self.encode_words, memory_bytes)
         # a byte-level token stands for as many bytes as its vocabulary entry has characters
-        vocab = self.tokenizer.get_vocab()
+        vocab = spec["model"]["vocab"] | {t["content"]: t["id"] for t in added}
         self.widths = np.zeros(max(vocab.values()) + 1, np.int64)
         self.widths[list(vocab.values())] = [len(x) for x in vocab]
-        self.ranks = _by_rank(self.tokenizer, spec) if self.by_word else None
+        self.ranks = _by_rank(vocab, spec) if self.by_word else None
+
+    @functools.cached_property
+    def tokenizer(self):
+        """The library's own tokenizer, loaded when a text needs it."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word; strings of special tokens count as ordinary text.
@@ -115,12 +122,12 @@ def byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _by_rank(tokenizer, spec: dict):
+def _by_rank(vocab: dict[str, int], spec: dict):
     """The same byte-level tokenizer in a form that encodes several times faster, or None where ids do not follow the merges."""
     import tiktoken
 
     value, special = byte_values(), {t["content"] for t in spec.get("added_tokens", [])}
-    model, vocab = spec["model"], tokenizer.get_vocab()
+    model = spec["model"]
     merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
     if merged != sorted(merged) or merged[:1] != [256] or model.get("ignore_merges") or model.get("dropout"):
         return None
