@@ -18,16 +18,26 @@ from castlake.llm.tokenizing import default_tokenizer
 from castlake.sources.storage import fresh_dir, shared_dir
 
 
-def _whole(docs: DataFrame) -> DataFrame:
-    """Each row as one column `document`, so that added columns cannot clash with its own, beside what the stages read."""
-    return docs.select(F.struct("*").alias("document"), *[c for c in ("doc_id", "text", "source", "lang") if c in docs.columns])
+#: What the operators read; the other columns of documents are put aside in one.
+READ = ("doc_id", "text", "source", "lang")
+
+
+def _aside(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, and the others in one column `others`, where added columns cannot clash with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in READ]
+    return docs.select(*[c for c in docs.columns if c in READ], F.struct(F.lit(0).alias("none"), *others).alias("others"))
+
+
+def _back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` from rows that `_aside` has made of it."""
+    return rows.select(*[F.col(c if c in READ else f"others.`{c}`") for c in docs.columns])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are more likely of bad than of good quality; null texts are judged like empty ones."""
     model = quality.fit(labelled_documents(spark, root, "quality"))
-    scored = quality.with_quality(_whole(docs), model, F.col("source"), F.col("lang"))
-    return scored.where("quality >= 0.5").select("document.*")
+    scored = quality.with_quality(_aside(docs), model, F.col("source"), F.col("lang"))
+    return _back(scored.where("quality >= 0.5"), docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -54,8 +64,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item; null texts hold none."""
-    found = decontamination.benchmark_passages(_whole(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.where(F.size("passages") == 0).select("document.*")
+    found = decontamination.benchmark_passages(_aside(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return _back(found.where(F.size("passages") == 0), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
