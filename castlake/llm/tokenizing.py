@@ -32,7 +32,7 @@ class Encoder:
     texts that hold the string of a special token, which becomes that token.
     """
 
-    def __init__(self, path: str, memory_bytes: int = 32 << 20):
+    def __init__(self, path: str, memory_bytes: int = 16 << 20):
         self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
