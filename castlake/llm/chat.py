@@ -61,7 +61,9 @@ class Flattener:
 
     def visit_text(self, part: dict) -> None:
         start = len(self.text)
-        self.text += escape(part["text"] or "")
+        text = escape(part["text"] or "")
+        # a control string must not come about where two parts meet either
+        self.text += "\\" + text if self.text.endswith("<") and text.startswith("|") else text
         if self.learn and len(self.text) > start:
             self.loss.append({"start": start, "end": len(self.text)})
 
