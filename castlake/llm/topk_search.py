@@ -1,4 +1,4 @@
-"""Exact top-k inner-product search with score bounds, over shards of integer vectors."""
+"""Exact top-k inner-product search by MaxScore, over shards of integer vectors."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PACKED = "block long, n int, ids binary, vectors binary, dims int"
+#: Terms probed between two looks at which rows can still reach the k-th best score.
+PROBED = 8
+#: Most partitions that pairs of query blocks and shards are dealt to.
+MAX_PARTITIONS = 10_000
 
 
 def quantize(vectors: DataFrame, id_col: str, vector_col: str, scale: float = 64.0) -> DataFrame:
@@ -25,113 +29,140 @@ def quantize(vectors: DataFrame, id_col: str, vector_col: str, scale: float = 64
     )
 
 
-def _pack(vectors: DataFrame, rows: int, dims: int) -> DataFrame:
-    """Vectors packed as blocks of up to `rows`, shorter vectors filled up with zeros."""
+def _dense(lists: pa.ListArray, dims: int) -> np.ndarray:
+    """Vectors as the rows of a matrix, shorter ones filled up with zeros."""
+    out = np.zeros((len(lists), dims), np.int64)
+    out[np.arange(dims) < np.diff(lists.offsets.to_numpy())[:, None]] = lists.flatten().to_numpy()
+    return out
+
+
+def _pack(vectors: DataFrame, size: int, dims: int, shards: int) -> DataFrame:
+    """Vectors as matrices of up to `size` rows, dealt evenly to numbered shards."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId()
+        ids, rows, held = [], [], 0
+
+        def packed() -> pa.RecordBatch:
+            matrix = np.concatenate(rows)
+            width = 2 if np.abs(matrix).max(initial=0) < 2**15 else 8
+            columns = [[shard % shards], [np.concatenate(ids).tobytes()], [width], [matrix.astype(f"i{width}").tobytes()]]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.int32(), pa.binary()))], names=["shard", "ids", "width", "vectors"])
+
         for batch in batches:
-            lists = batch.column(1)
-            widths = np.diff(lists.offsets.to_numpy())
-            dense = np.zeros((len(lists), dims), np.float64)
-            dense[np.arange(dims) < widths[:, None]] = lists.flatten().to_numpy()
-            ids = batch.column(0).to_numpy()
-            for a in range(0, len(ids), rows):
-                part = ids[a : a + rows]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([0], pa.int64()),
-                        pa.array([len(part)], pa.int32()),
-                        pa.array([part.tobytes()]),
-                        pa.array([dense[a : a + rows].tobytes()]),
-                        pa.array([dims], pa.int32()),
-                    ],
-                    names=["block", "n", "ids", "vectors", "dims"],
-                )
-
-    return vectors.mapInArrow(run, PACKED)
-
-
-def max_score(
-    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best rows for each query within one shard: (query number, row id, score), exact.
-
-    A dimension is a query term and a row's component its posting. A term's
-    bound is the most that it can add to any row of the shard. Terms are taken
-    by falling bound: the essential ones give every row a partial score, and
-    only rows whose partial score plus the bounds of the remaining terms can
-    still reach the k-th best complete score are probed for those. Equal
-    scores go to the smaller id; a row never matches its own query.
-    """
-    order = np.argsort(row_ids, kind="stable")
-    rows, row_ids = rows[order], row_ids[order]
-    high, low = rows.max(axis=0), rows.min(axis=0)
-    spread = np.abs(queries).sum(axis=0) * (high - low)
-    terms = np.argsort(-spread, kind="stable")
-    split = max(1, int(len(terms) * 0.75))
-    essential, rest = terms[:split], terms[split:]
-    partial = queries[:, essential] @ rows[:, essential].T
-    bound = np.maximum(queries[:, rest] * high[rest], queries[:, rest] * low[rest]).sum(axis=1)
-    partial[query_ids[:, None] == row_ids[None, :]] = -np.inf
-    probes_q, probes_r, scores = [], [], []
-    k = min(k, rows.shape[0])
-    for q in range(len(queries)):
-        seeds = np.argpartition(-partial[q], k - 1)[:k]
-        least = (partial[q, seeds] + rows[np.ix_(seeds, rest)] @ queries[q, rest]).min()
-        alive = np.flatnonzero((partial[q] + bound[q] >= least) & (partial[q] > -np.inf))
-        full = partial[q, alive] + rows[np.ix_(alive, rest)] @ queries[q, rest]
-        best = np.lexsort((row_ids[alive], -full))[:k]
-        probes_q.append(np.full(len(best), q))
-        probes_r.append(row_ids[alive[best]])
-        scores.append(full[best])
-    return np.concatenate(probes_q), np.concatenate(probes_r), np.concatenate(scores)
-
-
-def top_k(
-    queries: DataFrame, rows: DataFrame, k: int = 20, query_block: int = 1024, shard_rows: int = 8192
-) -> DataFrame:
+            for a in range(0, batch.num_rows, size):
+                part = batch.slice(a, size)
+                if held + part.num_rows > size:
+                    yield packed()
+                    ids, rows, held, shard = [], [], 0, shard + 1
+                ids.append(part.column(0).to_numpy())
+                rows.append(_dense(part.column(1), dims))
+                held += part.num_rows
+        if held:
+            yield packed()
+
+    return vectors.mapInArrow(run, "shard long, ids binary, width int, vectors binary")
+
+
+class Shard:
+    """One matrix of rows, held as postings: for each dimension, the components of all rows."""
+
+    def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
+        self.ids, self.postings = ids, np.ascontiguousarray(rows.T, np.float64)
+        self.high, self.low = self.postings.max(axis=1), self.postings.min(axis=1)
+
+    def best(self, query: np.ndarray, own: int, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best rows of at least the score `least`, without the row `own`.
+
+        A term is a dimension. What a row gains from it is counted from the
+        lowest contribution in the shard, so that gains are never negative.
+        Terms are non-essential, from the smallest largest gain upwards, as long
+        as a row that gains from them alone stays below `least`. The postings of
+        the essential terms are read for all rows; the others are probed
+        for those rows alone whose score can still reach `least`.
+        """
+        most, fewest = np.maximum(query * self.high, query * self.low), np.minimum(query * self.high, query * self.low)
+        terms = np.argsort(fewest - most, kind="stable")
+        reach = fewest.sum() + np.cumsum((most - fewest)[terms][::-1])[::-1]  # by gains from this term and all later ones
+        split = int(np.count_nonzero(reach >= least))
+        score = query[terms[:split]] @ self.postings[terms[:split]]
+        rows = np.flatnonzero(self.ids != own)
+        score = score[rows]
+        for a in range(split, len(terms), PROBED):
+            alive = score + most[terms[a:]].sum() >= least
+            rows, score, probed = rows[alive], score[alive], terms[a : a + PROBED]
+            score = score + query[probed] @ self.postings[np.ix_(probed, rows)]
+        alive = score >= least
+        return best_of(self.ids[rows[alive]], score[alive], k)
+
+
+def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k largest scores with their ids, equal scores by smaller id."""
+    if len(scores) > k:
+        near = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+        ids, scores = ids[near], scores[near]
+    order = np.lexsort((ids, -scores))[:k]
+    return ids[order], scores[order]
+
+
+def top_k(queries: DataFrame, rows: DataFrame, k: int = 20, query_block: int = 1024, shard_rows: int = 8192) -> DataFrame:
     """(query_id, rank, vec_id, score): the k rows with the largest inner product for each query.
 
-    Both inputs hold rows (id, v) from `quantize`. All queries meet all rows
-    in blocks: a shard of rows is paired with each block of queries through a
-    join on the block number, and the best of each shard are merged per query.
+    Both inputs hold rows (id, v) from `quantize`. Every block of queries meets
+    every shard of rows under a key of its own, so the work spreads over as many
+    tasks as there are such pairs. A task carries each query's k-th best score
+    on from one matrix of its shard to the next, and the best of all shards are
+    merged per query.
+
     Ties go to the smaller vec_id, a row is never its own result, and queries
-    get fewer than k results when there are fewer rows. Vectors of unlike
-    lengths are compared as if filled up with zeros. Scores are exact: sums of
-    integers in doubles, below 2^53.
+    get fewer than k results when there are fewer rows. Rows that share an id
+    count as one, with the largest of their vectors. Vectors of unlike lengths
+    are compared as if filled up with zeros. Without queries or rows the result
+    is empty. Scores are exact: sums of integers in doubles, below 2^53.
     """
     spark = rows.sparkSession
-    dims = rows.agg(F.max(F.size("v"))).first()[0] or 0
+    count, dims = rows.agg(F.count("*"), F.max(F.size("v"))).first()
     if not dims:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    count = queries.count()
-    blocks = max(1, -(-count // query_block))
-    numbered = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    packed_queries = numbered.groupBy("block").agg(
-        F.collect_list(F.struct("id", "v")).alias("queries")  # about query_block rows, by the choice of blocks
+    shards = -(-count // shard_rows)
+    blocks = max(1, -(-queries.count() // query_block))
+    partitions = min(blocks * shards, MAX_PARTITIONS)
+    queries, rows = (x.groupBy("id").agg(F.max("v").alias("v")) for x in (queries, rows))
+    asked = (
+        queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+        .agg(F.collect_list(F.struct("id", "v")).alias("queries"))  # about query_block of them, by the choice of blocks
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
     )
-    shards = _pack(rows, shard_rows, dims).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    pairs = shards.withColumn("block", F.col("block").cast("long")).join(packed_queries, "block")
+    held = _pack(rows, shard_rows, dims, shards).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+    key = ["block", "shard"]
+    pairs = held.repartition(partitions, *key).join(asked.repartition(partitions, *key), key)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, query_ids, vectors, best = None, None, None, []
+
+        def found() -> pa.RecordBatch:
+            columns = [np.repeat(query_ids, [len(i) for i, _ in best]), np.concatenate([i for i, _ in best]), np.concatenate([s for _, s in best]).astype(np.int64)]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+
         for batch in batches:
             for row in range(batch.num_rows):
-                ids = np.frombuffer(batch.column(0)[row].as_py(), np.int64)
-                vectors = np.frombuffer(batch.column(1)[row].as_py(), np.float64).reshape(len(ids), dims)
-                asked = batch.column(2).slice(row, 1).flatten()
-                query_ids, lists = asked.field("id").to_numpy(), asked.field("v")
-                widths = np.diff(lists.offsets.to_numpy())
-                dense = np.zeros((len(query_ids), dims))
-                dense[np.arange(dims) < widths[:, None]] = lists.flatten().to_numpy()
-                q, found, score = max_score(dense, query_ids, vectors, ids, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[q]), pa.array(found), pa.array(score.astype(np.int64))],
-                    names=["query_id", "vec_id", "score"],
-                )
-
-    found = pairs.select("ids", "vectors", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
-    from pyspark.sql import Window
-
+                block, shard, ids, width, matrix = (batch.column(i)[row].as_py() for i in range(5))
+                if key != (block, shard):
+                    if best:
+                        yield found()
+                    key, asked = (block, shard), batch.column(5).slice(row, 1).flatten()
+                    query_ids, vectors = asked.field("id").to_numpy(), _dense(asked.field("v"), dims).astype(np.float64)
+                    best = [(np.empty(0, np.int64), np.empty(0))] * len(query_ids)
+                ids = np.frombuffer(ids, np.int64)
+                part = Shard(ids, np.frombuffer(matrix, f"i{width}").reshape(len(ids), dims))
+                for q, (old_ids, old_scores) in enumerate(best):
+                    least = old_scores[-1] if len(old_scores) == k else -np.inf
+                    new_ids, new_scores = part.best(vectors[q], query_ids[q], k, least)
+                    best[q] = best_of(np.concatenate([old_ids, new_ids]), np.concatenate([old_scores, new_scores]), k)
+        if best:
+            yield found()
+
+    found = pairs.select(*key, "ids", "width", "vectors", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
     by_score = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(by_score).cast("int")).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from castlake.llm.topk_search import quantize, top_k
+from castlake.llm.topk_search import Shard, quantize, top_k
 
 
 def brute_force(vectors, queries, k):
@@ -39,3 +39,28 @@ def test_fewer_rows_than_asked_for(spark):
 
 def test_no_vectors(spark):
     assert run(spark, [], 3) == []
+
+
+def test_rows_that_share_an_id_count_once_with_the_largest_vector(spark):
+    vectors = [(0, [1.0, 2.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.5, 3.0]), (5, [2.0, 0.0]), (5, [2.0, 0.0])]
+    single = [(0, [1.0, 2.0]), (1, [1.0, 0.0]), (5, [2.0, 0.0])]
+    assert run(spark, vectors, 2) == brute_force(single, [0, 5], 2)
+
+
+def test_few_queries_are_searched_in_many_tasks(spark):
+    vectors = list(enumerate(np.random.default_rng(5).normal(size=(500, 4)).tolist()))
+    rows = quantize(spark.createDataFrame(vectors, "key long, vector array<double>").repartition(10), "key", "vector")
+    few = rows.where("id % 5 = 0")
+    tasks = top_k(few, rows, 3, shard_rows=50)._jdf.queryExecution().logical().toString()
+    assert "RepartitionByExpression [block" in tasks and ", 10" in tasks
+    assert sorted(map(tuple, top_k(few, rows, 3, shard_rows=50).collect())) == brute_force(vectors, range(0, 500, 5), 3)
+
+
+def test_a_known_score_leaves_terms_unread_and_loses_no_row():
+    rng = np.random.default_rng(1)
+    rows, query = rng.integers(-99, 99, (400, 16)), rng.integers(-99, 99, 16).astype(float)
+    shard, scores = Shard(np.arange(400), rows), rows @ query
+    for least in (-np.inf, np.sort(scores)[-30], scores.max(), scores.max() + 1):
+        ids, found = shard.best(query, 7, 30, least)
+        wanted = sorted((-s, i) for i, s in enumerate(scores) if s >= least and i != 7)[:30]
+        assert list(zip(-found, ids)) == wanted
