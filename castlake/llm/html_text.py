@@ -30,6 +30,9 @@ SIDE_NAMES = re.compile(
     r"social|related|recommended|newsletter|subscribe|signup|popups?|modals?|overlay|pagination|pager|widgets?)$"
 )
 REPLIES = frozenset("comment comments comment-body replies reply respond disqus".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SENTENCE = re.compile(r"[.!?…。！？]")
+RIGHTS = re.compile(r"©|\(c\)|copyright|rights reserved", re.IGNORECASE)
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
 
 
@@ -40,16 +43,18 @@ _CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*$")
 class _Blocks(HTMLParser):
     """Collects the text of each block with its tag path; leaves out elements that never hold main text.
 
-    Each piece of text comes with the side names around it: classes, ids, roles
-    and forms that mostly, but not always, stand for something beside the main text.
+    Each piece of text comes with the numbers of the side elements around it, from
+    the outermost on: forms and elements whose class, id or role mostly, but not
+    always, stands for something beside the main text.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, frozenset[str]]] = []  # tag, hidden, number of the element, side names
+        self.open: list[tuple[str, bool, int, tuple[int, ...]]] = []  # tag, hidden, number of the element, side elements
         self.count = 0
-        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], list[tuple[str, frozenset[str]]]]] = []
-        self.text: list[tuple[str, frozenset[str]]] = []
+        self.replies: set[int] = set()
+        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], list[tuple[str, tuple[int, ...]]]]] = []
+        self.text: list[tuple[str, tuple[int, ...]]] = []
 
     def flush(self) -> None:
         pieces, self.text = self.text, []
@@ -81,19 +86,17 @@ class _Blocks(HTMLParser):
             or (tag == "header" and not inside_main)
             or "hidden" in names
         )
-        side = set(self.open[-1][3]) if self.open else set()
-        if tag not in MAIN:
-            side.update(c for c in classes if all(map(SIDE_NAMES.match, re.split("[_-]+", c))))
-        elif tag == "article":
-            side.update(REPLIES.intersection(classes))
-        if role in SIDE_ROLES:
-            side.add(role)
-        if tag == "form":
-            side.add(tag)
-        if tag in ("html", "body"):
-            hidden, side = False, set()
         self.count += 1
-        self.open.append((tag, hidden, self.count, frozenset(side)))
+        around = self.open[-1][3] if self.open else ()
+        reply = not REPLIES.isdisjoint(classes)
+        named = reply if tag in MAIN else any(all(map(SIDE_NAMES.match, re.split("[_-]+", c))) for c in classes)
+        if tag in ("html", "body"):
+            hidden, around = False, ()
+        elif tag == "form" or named or role in SIDE_ROLES:
+            around = (*around, self.count)
+            if reply:
+                self.replies.add(self.count)
+        self.open.append((tag, hidden, self.count, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -110,29 +113,49 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
-            self.text.append((data, self.open[-1][3] if self.open else frozenset()))
+            self.text.append((data, self.open[-1][3] if self.open else ()))
+
+
+def _is_content(path: tuple[str, ...], text: str) -> bool:
+    """Whether text looks like part of a story: no heading or copyright line, and a paragraph, a sentence or inside an article."""
+    if not text.strip() or HEADINGS.intersection(path) or RIGHTS.search(text):
+        return False
+    return "p" in path or bool(MAIN.intersection(path)) or bool(SENTENCE.search(text))
 
 
-def without_sides(blocks: list[tuple[tuple[str, ...], tuple[int, ...], list[tuple[str, frozenset[str]]]]]) -> list:
-    """The blocks with their text, less what stands under side names.
+def wrappers(blocks: list[tuple[tuple[str, ...], tuple[int, ...], list[tuple[str, tuple[int, ...]]]]], replies: set[int]) -> set[int]:
+    """The side elements that enclose the main text, and so hide nothing.
 
-    A name that covers half of the page's text, or half of the text in article
-    and main elements, names a wrapper on this page and hides nothing. Replies to
-    an article do not count for this, however long they are.
+    There are none when some content stands outside all side elements, however
+    long these are. Otherwise one of the outermost is opened, and what it holds
+    is judged in the same way: rather one with a main heading than without, then
+    the longest, and replies last. Where a page has article or main elements
+    that are no replies, only their text counts.
     """
-    pieces = [(len(text.strip()), bool(MAIN & set(path)), side) for path, _, part in blocks for text, side in part]
-    if any(n and main and not side & REPLIES for n, main, side in pieces):
-        pieces = [x for x in pieces if not x[2] & REPLIES]
-    wrappers: set[str] = set()
-    for part in (pieces, [x for x in pieces if x[1]]):
-        held: dict[str, int] = defaultdict(int)
-        for n, _, side in part:
-            for name in side:
-                held[name] += n
-        wrappers.update(name for name, n in held.items() if 2 * n >= sum(x[0] for x in part) > 0)
-    out = []
+    pieces = [(path, text, side) for path, _, part in blocks for text, side in part if text.strip()]
+    main = [x for x in pieces if MAIN.intersection(x[0]) and replies.isdisjoint(x[2])]
+    pieces, opened = main or pieces, set()
+    while pieces and not any(not side and _is_content(path, text) for path, text, side in pieces):
+        held: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+        for path, text, side in pieces:
+            if side:
+                held[side[0]][0] |= "h1" in path
+                held[side[0]][1] += len(text.strip())
+        if not held:
+            break
+        outermost = max(held, key=lambda e: (e not in replies, *held[e]))
+        opened.add(outermost)
+        pieces = [(path, text, side[1:]) for path, text, side in pieces if side[:1] == (outermost,)]
+    return opened
+
+
+def without_sides(
+    blocks: list[tuple[tuple[str, ...], tuple[int, ...], list[tuple[str, tuple[int, ...]]]]], replies: set[int]
+) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """The blocks with their text, less what stands in side elements other than wrappers of the main text."""
+    opened, out = wrappers(blocks, replies), []
     for path, elements, part in blocks:
-        text = " ".join("".join(text for text, side in part if side <= wrappers).split())
+        text = " ".join("".join(text for text, side in part if opened.issuperset(side)).split())
         if text:
             out.append((path, elements, text))
     return out
@@ -187,7 +210,7 @@ def main_text(html: str | None) -> str:
     parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
     parser.flush()
-    blocks = without_sides(parser.blocks)
+    blocks = without_sides(parser.blocks, parser.replies)
     return " ".join(b[2] for b, keep in zip(blocks, content_blocks(blocks)) if keep) if blocks else ""
 
 

@@ -66,6 +66,25 @@ def test_wrappers_with_side_names_do_not_hide_the_story(html):
     assert main_text(html.format(STORY)) == "Title A story, with words. And its end, at last."
 
 
+@pytest.mark.parametrize("story", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>", '<div class="widget">{}</div>', "{}"])
+@pytest.mark.parametrize(
+    "side",
+    [
+        "<form>{}</form>", '<div class="sidebar">{}</div>', '<div class="notice">{}</div>', '<div id="ad">{}</div>',
+        '<div class="main-menu menu">{}</div>', '<section class="comments">{}</section>', '<div role="complementary">{}</div>',
+    ],
+)
+def test_a_short_story_comes_back_without_the_longer_part_beside_it(story, side):
+    beside = side.format("<p>This goes on for longer than the story, and says less.</p>" * 9)
+    for html in (story.format(STORY) + beside, beside + story.format(STORY), f"<form>{story.format(STORY)}{beside}</form>"):
+        assert main_text(f"<body>{html}</body>") == "Title A story, with words. And its end, at last."
+
+
+def test_replies_inside_a_short_article_are_left_out():
+    replies = '<div class="comments">' + "<p>A reply that is longer than the story.</p>" * 9 + "</div>"
+    assert main_text(f"<article>{STORY}{replies}</article>") == "Title A story, with words. And its end, at last."
+
+
 def test_a_lead_in_an_element_of_its_own_is_kept():
     lead, story = "The lead says what happened, and where. " * 4, "The story goes on, with more of it. " * 9
     html = f"<div><a>Home</a></div><div><h1>Title</h1><p>{lead}</p></div><div><h2>Part</h2><p>{story}</p><p>{story}</p><p>{story}</p></div>"
