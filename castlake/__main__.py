@@ -18,13 +18,13 @@ import sys
 from pyspark.sql import SparkSession
 
 from castlake.plans import datasets, jobs, reports
-from castlake.streaming import live_counts
+from castlake.streaming import floods, live_counts
 
 
 def runnable() -> dict:
     """Name -> function of (spark, root), gathered from the modules that hold them."""
     found = {}
-    sources = ((reports, "", ""), (datasets, "", ""), (jobs, "run_", ""), (live_counts, "run_", "stream_"))
+    sources = ((reports, "", ""), (datasets, "", ""), (jobs, "run_", ""), (live_counts, "run_", "stream_"), (floods, "run_", "stream_"))
     for module, prefix, label in sources:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or not name.startswith(prefix):

@@ -27,7 +27,7 @@ from castlake.operators.ids import assign_ids
 from castlake.operators.lifecycle import deactivate_stale_subscriptions, delete_users
 from castlake.operators.merge import insert_if_absent, nulls_last
 from castlake.operators.sampling import sample_exact
-from castlake.plans import archive, loading, phrases, reports
+from castlake.plans import accounts, archive, changes, loading, phrases, reports
 from castlake.schema import MESSAGES, SPECS, TABLE_ORDER, Tables, spec
 from castlake.sources import storage
 from castlake.sources.tables import (
@@ -299,6 +299,14 @@ def run_archive_old_messages(spark: SparkSession, root: str) -> DataFrame:
     return archive.archive_old_messages(spark, root, _scratch(spark, "archived"), as_of=reports.REPORT_AS_OF)
 
 
+def run_apply_subscription_changes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.apply_subscription_changes(spark, root, _scratch(spark, "changed"))
+
+
+def run_merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.merge_duplicate_accounts(spark, root, _scratch(spark, "merged"))
+
+
 # Phrases of the standard message search.
 SEARCH_PHRASES = ("good night", "gg wp", "спасибо")
 

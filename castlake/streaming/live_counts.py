@@ -23,7 +23,7 @@ neither loses nor double-counts rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,15 +111,22 @@ def hourly_chat_volume(messages: DataFrame) -> DataFrame:
     )
 
 
-def publish_updates(counts: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def publish_updates(
+    counts: DataFrame,
+    out: str,
+    checkpoint: str,
+    once: bool = True,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
     """Start writing the changed groups of each micro-batch to ``<out>/batch_id=<n>``.
 
     ``once=True`` processes everything available and stops (a scheduled
     catch-up run); otherwise the query keeps running every few seconds.
+    ``finish`` turns the changed groups into the rows to write.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+        finish(batch).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")

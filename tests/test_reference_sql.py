@@ -8,7 +8,7 @@ import pytest
 
 from castlake.plans import jobs, reports
 from castlake.plans.reference_sql import available, reference_sql
-from castlake.streaming import live_counts
+from castlake.streaming import floods, live_counts
 from support import data_dir
 from support import assert_same_rows, duck
 
@@ -24,6 +24,9 @@ RUNS = {
     "stream_channel_subscriber_counts": live_counts.run_channel_subscriber_counts,
     "stream_hourly_chat_volume": live_counts.run_hourly_chat_volume,
     "stream_dedupe_messages": live_counts.run_dedupe_messages,
+    "stream_flood_alerts": floods.run_flood_alerts,
+    "apply_subscription_changes": jobs.run_apply_subscription_changes,
+    "merge_duplicate_accounts": jobs.run_merge_duplicate_accounts,
 }
 
 NAMES = [n for n in available() if n in RUNS or hasattr(reports, n)]
