@@ -85,20 +85,11 @@ def _present(texts: pd.Series, bits: int) -> Iterator[tuple[np.ndarray, np.ndarr
             yield (keys >> bits) + first, keys & ((1 << bits) - 1)
 
 
-def fit(labelled: DataFrame, max_rows: int = 4000, bits: int = 20, penalty: float = 1e-3) -> ToxicityModel:
-    """Learn from rows (text, label), label 1 for toxic and 0 for not.
-
-    At most `max_rows` rows are used, picked by a hash of the text, whole; rows
-    with a null label are left out. Presence of an n-gram is scaled by the log
-    ratio of its smoothed frequency in the two classes, and only n-grams that
-    are clearly more frequent in one class keep a weight. Without labelled
-    rows every text scores 0.5.
-    """
-    picked = labelled.where(F.col("label").isNotNull()).select(F.coalesce("text", F.lit("")).alias("text"), "label")
-    rows = picked.orderBy(F.xxhash64("text"), "text", "label").limit(max_rows).toPandas()
-    size, labels = 1 << bits, rows["label"].to_numpy(np.int64)
+def learn(texts: pd.Series, labels: np.ndarray, bits: int, penalty: float) -> ToxicityModel:
+    """Fit a model to texts with labels 1 and 0."""
+    size = 1 << bits
     toxic, clean = np.zeros(size), np.zeros(size)
-    for owner, feature in _present(rows["text"], bits):
+    for owner, feature in _present(texts, bits):
         toxic += np.bincount(feature, labels[owner], minlength=size)
         clean += np.bincount(feature, 1 - labels[owner], minlength=size)
     n_toxic, n_clean = labels.sum(), len(labels) - labels.sum()
@@ -107,12 +98,38 @@ def fit(labelled: DataFrame, max_rows: int = 4000, bits: int = 20, penalty: floa
     surprise = np.abs(toxic - expected) / np.sqrt(expected + 1)
     kept = surprise > 3
     columns = np.cumsum(kept) - 1
-    entries = [(owner[kept[feature]], feature[kept[feature]]) for owner, feature in _present(rows["text"], bits)]
+    entries = [(owner[kept[feature]], feature[kept[feature]]) for owner, feature in _present(texts, bits)]
     owner, feature = (np.concatenate(x) for x in zip(*entries)) if entries else (np.zeros(0, np.int64),) * 2
     weights, bias = fit_logistic(ratio[feature], columns[feature], owner, labels, int(kept.sum()), penalty)
     scaled = np.zeros(size, np.float32)
     scaled[kept] = weights * ratio[kept]
-    return ToxicityModel(scaled, bias)
+    return ToxicityModel(scaled, float(bias))
+
+
+def fit(labelled: DataFrame, max_rows: int = 4000, bits: int = 20, penalty: float = 1e-3) -> ToxicityModel:
+    """Learn from rows (text, label), label 1 for toxic and 0 for not.
+
+    At most `max_rows` rows are used, picked by a hash of the text, whole; rows
+    with a null label are left out. One task learns from them, and only its
+    weights reach the driver. Presence of an n-gram is scaled by the log
+    ratio of its smoothed frequency in the two classes, and only n-grams that
+    are clearly more frequent in one class keep a weight. Without labelled
+    rows every text scores 0.5.
+    """
+    picked = labelled.where(F.col("label").isNotNull()).select(F.coalesce("text", F.lit("")).alias("text"), "label")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if parts:
+            rows = pd.concat(parts, ignore_index=True)
+            model = learn(rows["text"], rows["label"].to_numpy(np.int64), bits, penalty)
+            yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    sample = picked.orderBy(F.xxhash64("text"), "text", "label").limit(max_rows)
+    learnt = sample.coalesce(1).mapInPandas(run, "weights binary, bias double").first()
+    if learnt is None:
+        return ToxicityModel(np.zeros(1 << bits, np.float32), 0.0)
+    return ToxicityModel(np.frombuffer(learnt.weights, np.float32), learnt.bias)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
