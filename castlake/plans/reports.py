@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castlake.functions.dates import DateLike, months_before
 from castlake.operators import integrity
-from castlake.plans import accounts, analytics, audience, insights, relations, similar, timelines
+from castlake.plans import accounts, analytics, audience, churn, insights, relations, similar, timelines
 from castlake.sources.storage import ensure_checkpoint_dir
 from castlake.sources.tables import read_tables, scan_before, scan_table
 
@@ -27,6 +27,8 @@ REPORT_AS_OF = "2025-12-31"
 REPORT_TOP_K = 10
 # A pause after which a chat's next message starts a new conversation.
 REPORT_PAUSE = dt.timedelta(minutes=30)
+# The day from which churn is forecast; the log goes on after it, so forecasts can be judged.
+REPORT_FORECAST_FROM = "2025-09-30"
 
 
 def _t(spark: SparkSession, root: str, *names: str):
@@ -235,6 +237,11 @@ def active_periods(spark: SparkSession, root: str) -> DataFrame:
     return timelines.active_periods(scan_table(spark, root, "subscription_changes"))
 
 
+def subscription_churn_risk(spark: SparkSession, root: str, as_of: DateLike = REPORT_FORECAST_FROM, days: int = 30) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return churn.churn_risk(scan_table(spark, root, "subscription_changes"), as_of, days)
+
+
 def message_subscriber_status(spark: SparkSession, root: str) -> DataFrame:
     return timelines.message_subscriber_status(_t(spark, root, "messages", "chats", "subscriptions", "subscription_changes"))
 
