@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.llm.words import PUNCTUATION, SPACES, hash_words, in_slices, mix
+from castlake.llm.worker_memory import one_by_one
 
 MATCH_TYPE = "array<struct<item_id:long,start_word:int,n_words:int,edits:int>>"
 
@@ -215,7 +216,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.2
 def _search(index: Index) -> Column:
     @F.pandas_udf(MATCH_TYPE)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             yield pd.Series(index.search(batch.tolist()), dtype=object)
 
     return search(F.col("text"))

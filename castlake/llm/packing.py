@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.llm.tokenizing import encode_in_slices, encoder
+from castlake.llm.worker_memory import one_by_one
 from castlake.sources.storage import ensure_checkpoint_dir
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -28,7 +29,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc, end = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in one_by_one(batches):
             doc_ids = batch.column(0).to_pylist()
             for first, packed in encode_in_slices(enc, batch.column(1)):
                 rows = []

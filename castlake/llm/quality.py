@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.llm.linear import fit_logistic, sigmoid
+from castlake.llm.worker_memory import one_by_one
 from castlake.sources.storage import ensure_checkpoint_dir
 
 FEATURES = (
@@ -81,7 +82,7 @@ def fit(labelled: DataFrame, max_rows: int = 10_000) -> TextModel:
     rows = labelled.where(F.col("label").isNotNull()).select(F.coalesce("text", F.lit("")).alias("text"), "label")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in one_by_one(frames):
             yield pd.DataFrame({"pick": frame["pick"], "label": frame["label"], "x": list(_measure_all(frame["text"]))})
 
     measured = rows.select(F.xxhash64("text").alias("pick"), "text", F.col("label").cast("int").alias("label"))
@@ -103,7 +104,7 @@ def text_quality(model: TextModel, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             yield model.score(batch)
 
     return score(text)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from castlake.operators.components import components
 from castlake.llm.words import in_slices, mix, shingle_sets
+from castlake.llm.worker_memory import one_by_one
 from castlake.sources.storage import ensure_checkpoint_dir
 
 COUNTERS = 1 << 22
@@ -41,7 +42,7 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
+        for batch in one_by_one(batches):
             for _, texts in in_slices(batch.column(0).to_pylist()):
                 np.add.at(total, _bucket(np.concatenate(shingle_sets(texts, size))), 1)
         chunks = [c.astype(np.min_scalar_type(c.max())) for c in total.reshape(-1, _CHUNK)]
@@ -51,7 +52,7 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
-        for batch in batches:
+        for batch in one_by_one(batches):
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 counts = zlib.decompress(counts)
                 sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, f"u{len(counts) // _CHUNK}").astype(np.int64)
@@ -97,7 +98,7 @@ def _describe(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> D
     schema = "doc_id long, n long, mark1 long, mark2 long, band int, bits array<array<long>>, tiles array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             ids = batch.column(0).to_pylist()
             for first, texts in in_slices(batch.column(1).to_pylist()):
                 rows = []
@@ -156,7 +157,7 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, size: int, broadcast_ids: int =
     """The sorted runs of the documents in `pairs`; up to `broadcast_ids` of them are looked up without moving texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             for first, texts in in_slices(batch.column(1).to_pylist()):
                 runs = pa.array([s.tobytes() for s in shingle_sets(texts, size)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), runs], names=["doc_id", "runs"])
@@ -175,7 +176,7 @@ def _intersect(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     right = sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("b_runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)

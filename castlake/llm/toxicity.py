@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.llm.linear import fit_logistic, sigmoid
+from castlake.llm.worker_memory import one_by_one
 
 SIZES = (4, 5, 6)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -137,7 +138,7 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             yield model.score(batch)
 
     return score(text)
