@@ -53,19 +53,39 @@ def chat_sessions(messages: DataFrame, pause: dt.timedelta) -> DataFrame:
     """Conversations of every chat: messages less than `pause` apart, with their times and numbers of messages and authors.
 
     Messages without a time are left out and repeated rows count once. A chat is
-    followed day by day, so a busy one is spread over many tasks.
+    followed day by day, so a busy one is spread over many tasks. A session is
+    known by its start: within a day that is the latest message after a pause,
+    and each day is told when the session began that its first message is in.
     """
-    sent = messages.where("timestamp is not null").select("chat_id", "message_id", "user_id", "timestamp")
-    after = running(sent, ["chat_id"], _day("timestamp"), ["timestamp"], latest={"previous": F.col("timestamp")}, upto="before")
-    opens = F.col("previous").isNull() | (F.col("timestamp") - F.col("previous") >= F.lit(pause))
-    # only the first of several messages at one instant can open a session, and all of them belong to it
-    numbered = running(after, ["chat_id"], _day("timestamp"), ["timestamp"], sums={"session": opens.cast("int")}, upto="peers")
-    return numbered.groupBy("chat_id", "session").agg(
-        F.min("timestamp").alias("started_at"),
-        F.max("timestamp").alias("ended_at"),
-        F.count_distinct("message_id").alias("message_count"),
-        F.count_distinct("user_id").alias("chatter_count"),
-    ).drop("session")
+    sent = messages.where("chat_id is not null and timestamp is not null").withColumn("day", _day("timestamp"))
+    in_day = Window.partitionBy("chat_id", "day").orderBy("timestamp")
+    opens = F.col("timestamp") - F.lag("timestamp").over(in_day) >= F.lit(pause)
+    opened = F.when(opens, F.col("timestamp")).alias("opened")
+    sent = sent.select("chat_id", "day", "timestamp", "message_id", "user_id", opened, F.lead("timestamp").over(in_day).alias("next"))
+    # a total up to the row takes in all messages at its instant
+    sent = sent.withColumn("opened", F.max("opened").over(in_day))
+
+    # the last row of a day knows all of it, so nothing is grouped
+    days = sent.withColumn("first", F.min("timestamp").over(in_day)).where("next is null")
+    days = days.select("chat_id", "day", "first", F.col("timestamp").alias("last"), "opened")
+    by_day = Window.partitionBy("chat_id").orderBy("day")
+    goes_on = F.col("first") - F.lag("last").over(by_day) < F.lit(pause)
+    days = days.withColumn("new", F.when(goes_on, None).otherwise(F.col("first")))
+    earlier = F.max(F.greatest("new", "opened")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select("chat_id", "day", F.greatest("new", earlier).alias("began"))
+
+    # one row per message and author of a session, so that both are counted without a session's rows in one task
+    ids = F.inline(F.array(
+        F.struct(F.col("message_id").alias("id"), F.lit(True).alias("is_message")),
+        F.struct(F.col("user_id").alias("id"), F.lit(False).alias("is_message")),
+    ))
+    placed = sent.join(days, ["chat_id", "day"]).select("chat_id", F.coalesce("opened", "began").alias("started_at"), "timestamp", ids)
+    once = placed.groupBy("chat_id", "started_at", "is_message", "id").agg(F.max("timestamp").alias("ended_at"))
+    return once.groupBy("chat_id", "started_at").agg(
+        F.max("ended_at").alias("ended_at"),
+        F.count(F.when(F.col("is_message"), F.col("id"))).alias("message_count"),
+        F.count(F.when(~F.col("is_message"), F.col("id"))).alias("chatter_count"),
+    )
 
 
 def active_periods(changes: DataFrame) -> DataFrame:

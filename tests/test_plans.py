@@ -48,3 +48,8 @@ def test_hot_parents_are_counted_before_any_shuffle_by_parent(spark, root):
     assert re.search(r"hashpartitioning\(chat_id#\d+L, message_id#\d+L", text)
     text = plan(reports.top_channels(spark, root))
     assert re.search(r"hashpartitioning\(channel_id#\d+L, subscription_id#\d+L", text)
+
+
+def test_chat_sessions_neither_copy_rows_per_count_nor_join_twice(spark, root):
+    text = plan(reports.chat_sessions(spark, root)).split("Initial Plan")[-1]
+    assert "Expand" not in text and text.count("Join ") == 1

@@ -26,6 +26,27 @@ def test_sessions_split_at_the_exact_pause(spark):
     ]
 
 
+def test_sessions_over_many_days_equal_a_plain_loop(spark):
+    rng = random.Random(4)
+    pause = dt.timedelta(hours=20)
+    # some ids are repeated with other times or authors, and some rows lack an author
+    rows = [(rng.randrange(250), rng.randrange(3), rng.choice([None, *range(9)]), d("2025-01-01") + dt.timedelta(hours=rng.randrange(3000))) for _ in range(400)]
+    sent = [dict(zip(("message_id", "chat_id", "user_id", "timestamp"), r)) for r in rows + rows[:50]]
+    expected = set()
+    for chat in range(3):
+        session = []
+        for m, u, at in sorted(((m, u, at) for m, c, u, at in rows if c == chat), key=lambda r: r[2]) + [(0, 0, dt.datetime.max)]:
+            if session and at - session[-1][2] >= pause:
+                users = {x[1] for x in session} - {None}
+                expected.add((chat, session[0][2], session[-1][2], len({x[0] for x in session}), len(users)))
+                session = []
+            session.append((m, u, at))
+    # a user_id may not be null in the declared table, so the rows have a schema of their own
+    messages = spark.createDataFrame([tuple(r.values()) for r in sent], "message_id long, chat_id long, user_id long, timestamp timestamp_ntz")
+    got = [tuple(r) for r in timelines.chat_sessions(messages, pause).collect()]
+    assert set(got) == expected and len(got) == len(expected)
+
+
 def test_periods_with_repeated_statuses_ties_and_unknown_times(spark):
     log = changes(spark, [
         (1, "2025-01-01", "Active"), (1, "2025-01-05", "Active"), (1, "2025-01-09", None), (1, "2025-01-10", "Active"),
