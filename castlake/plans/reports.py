@@ -12,11 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castlake.functions.dates import DateLike, months_before
+from castlake.functions import dates
+from castlake.functions.dates import DateLike
 from castlake.operators import integrity
 from castlake.plans import accounts, analytics, audience, churn, insights, relations, similar, timelines
-from castlake.sources.storage import ensure_checkpoint_dir
-from castlake.sources.tables import read_tables, scan_before, scan_table
+from castlake.sources import storage, tables
+from castlake.sources.tables import read_tables, scan_table
 
 # Standard report settings: the display name shared by the most users, the
 # busiest chat, the flagship channel, and the reporting date (end of 2025).
@@ -126,12 +127,12 @@ def multi_subscription_users(spark: SparkSession, root: str, more_than: int = 1)
 
 
 def stale_subscriptions(spark: SparkSession, root: str, as_of: DateLike = REPORT_AS_OF) -> DataFrame:
-    old = scan_before(spark, root, "subscriptions", "subscription_date", months_before(as_of, 6))
+    old = tables.scan_before(spark, root, "subscriptions", "subscription_date", dates.months_before(as_of, 6))
     return analytics.stale_subscriptions({"subscriptions": old}, as_of)
 
 
 def old_messages(spark: SparkSession, root: str, as_of: DateLike = REPORT_AS_OF) -> DataFrame:
-    old = scan_before(spark, root, "messages", "timestamp", months_before(as_of, 6))
+    old = tables.scan_before(spark, root, "messages", "timestamp", dates.months_before(as_of, 6))
     return analytics.old_messages({"messages": old}, as_of)
 
 
@@ -206,22 +207,22 @@ def channel_retention(spark: SparkSession, root: str, months: int = 3, as_of: Da
 
 
 def duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
+    storage.ensure_checkpoint_dir(spark)
     return accounts.duplicate_accounts(scan_table(spark, root, "users"))
 
 
 def similar_channels(spark: SparkSession, root: str, k: int = REPORT_TOP_K) -> DataFrame:
-    ensure_checkpoint_dir(spark)
+    storage.ensure_checkpoint_dir(spark)
     return similar.similar_channels(scan_table(spark, root, "subscriptions"), k)
 
 
 def recommend_channels(spark: SparkSession, root: str, k: int = REPORT_TOP_K) -> DataFrame:
-    ensure_checkpoint_dir(spark)
+    storage.ensure_checkpoint_dir(spark)
     return similar.recommend_channels(scan_table(spark, root, "subscriptions"), k)
 
 
 def broadcast_chat_report(spark: SparkSession, root: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
+    storage.ensure_checkpoint_dir(spark)
     return audience.broadcast_chat_report(_t(spark, root, "streams", "chats", "messages"))
 
 
@@ -238,7 +239,7 @@ def active_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscription_churn_risk(spark: SparkSession, root: str, as_of: DateLike = REPORT_FORECAST_FROM, days: int = 30) -> DataFrame:
-    ensure_checkpoint_dir(spark)
+    storage.ensure_checkpoint_dir(spark)
     return churn.churn_risk(scan_table(spark, root, "subscription_changes"), as_of, days)
 
 
