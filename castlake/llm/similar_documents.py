@@ -56,18 +56,21 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 counts = zlib.decompress(counts)
                 sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, f"u{len(counts) // _CHUNK}").astype(np.int64)
+        # quarters of a power of two fit in one byte, so that little is sent to the driver
+        steps = [np.floor(4 * np.log2(np.maximum(s, 1))).astype(np.uint8).tobytes() for s in sums.values()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-            names=["chunk", "counts"],
+            [pa.array(list(sums), pa.int32()), pa.array(steps, pa.binary()), pa.array([int(s.sum()) for s in sums.values()], pa.int64())],
+            names=["chunk", "steps", "total"],
         )
 
-    schema = "chunk int, counts binary"
-    parts = docs.select("text").mapInArrow(count, schema).repartition(COUNTERS // _CHUNK, "chunk")
-    total = np.zeros((COUNTERS // _CHUNK, _CHUNK))
-    for row in parts.mapInArrow(add, schema).collect():
-        total[row.chunk] = np.frombuffer(row.counts, np.int64)
-    usual = total.mean() + 1
-    return np.maximum(0, np.floor(np.log2(np.maximum(total.ravel(), 1) / usual)) + 2).astype(np.uint8)
+    parts = docs.select("text").mapInArrow(count, "chunk int, counts binary").repartition(COUNTERS // _CHUNK, "chunk")
+    rows = parts.mapInArrow(add, "chunk int, steps binary, total long").collect()
+    usual = sum(row.total for row in rows) / COUNTERS + 1
+    level_of = np.maximum(0, np.floor(np.arange(256) / 4 - np.log2(usual)) + 2).astype(np.uint8)
+    levels = np.full((COUNTERS // _CHUNK, _CHUNK), level_of[0])
+    for row in rows:
+        levels[row.chunk] = level_of[np.frombuffer(row.steps, np.uint8)]
+    return levels.ravel()
 
 
 def _signature(runs: np.ndarray, band: int) -> np.ndarray:

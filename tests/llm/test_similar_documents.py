@@ -1,9 +1,10 @@
 import random
 import re
+import tracemalloc
 
 import pytest
 
-from castlake.llm.similar_documents import group_similar
+from castlake.llm.similar_documents import COUNTERS, frequency_levels, group_similar
 
 
 def brute_force(rows, size, percent):
@@ -71,3 +72,15 @@ def test_a_low_share_links_sets_that_are_two_size_bands_apart(spark):
     assert got == {1: 1, 2: 1, 3: 1}
     got = {r.doc_id: r.component_id for r in group_similar(docs.where("doc_id < 3"), size=1, percent=44).collect()}
     assert got == {1: 1, 2: 2}
+
+
+def test_the_driver_holds_little_more_than_a_byte_per_counter(spark):
+    docs = spark.createDataFrame([(i, f"common words {i % 3} and {i}") for i in range(200)], "doc_id long, text string")
+    tracemalloc.start()
+    try:
+        levels = frequency_levels(docs, 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(levels) == COUNTERS and levels.max() > levels.min()
+    assert peak < 4 * COUNTERS
