@@ -93,7 +93,9 @@ def pack(
     """Add sequence_id and offset: a gapless place for each piece in sequences of at most `capacity` tokens.
 
     `pieces` needs a `length` between 1 and `capacity` and may have any other
-    columns but sequence_id and offset, which are replaced. Each partition packs its own pieces by best fit and closes the
+    columns but sequence_id and offset, which are replaced. They are stored
+    first, so that no task holds the memory for making them beside that for
+    packing. Each partition packs its own pieces by best fit and closes the
     sequences that are nearly full. The others travel on as single items:
     `fan_in` partitions at a time pack theirs together, again by best fit,
     until one partition is left. Sequences without room for the smallest one
@@ -103,6 +105,8 @@ def pack(
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
+    # a task that made pieces and packed them would need two Python workers, which Spark then keeps for all later tasks
+    pieces = pieces.checkpoint()
     parts = num_partitions or max(1, pieces.rdd.getNumPartitions())
     limit = int(capacity * nearly_full)
 

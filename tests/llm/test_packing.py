@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from castlake.llm import packing
 from castlake.llm.packing import best_fit, cut_documents, pack
 from castlake.llm.tokenizing import default_tokenizer
 
@@ -89,3 +91,26 @@ def test_only_long_documents_are_cut_and_pieces_cover_them(spark):
 def test_no_pieces(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack(cut_documents(docs, default_tokenizer())).count() == 0
+
+
+def test_no_task_both_makes_and_packs_pieces(spark, tmp_path, monkeypatch):
+    def noted(what):
+        (tmp_path / f"{what} {TaskContext.get().taskAttemptId()}").touch()
+
+    def make(frames):
+        noted("made")
+        yield from frames
+
+    def pack_noted(lengths, capacity):
+        noted("packed")
+        return best_fit(lengths, capacity)
+
+    monkeypatch.setattr(packing, "best_fit", pack_noted)
+    rows = spark.range(40, numPartitions=4).select("id", F.lit(30).cast("long").alias("length"))
+    assert pack(rows.mapInPandas(make, rows.schema), 100).count() == 40
+    tasks = defaultdict(set)
+    for file in tmp_path.iterdir():
+        what, task = file.name.split()
+        tasks[what].add(task)
+    assert len(tasks["made"]) == 4 and len(tasks["packed"]) >= 4
+    assert not tasks["made"] & tasks["packed"]
